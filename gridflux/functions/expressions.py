@@ -26,29 +26,19 @@ def zero_to_null(c) -> Column:
     return F.when(c != 0, c)
 
 
-def iso_shape(c) -> Column:
-    """Cheap test of the ISO instant shape: YYYY-MM-DDTHH:MM[:SS[.f]] then 'Z' or +hh:mm.
-
-    It keeps the lenient timestamp cast from accepting texts such as '2026',
-    a bare date or a local time without offset, and costs a few substring
-    comparisons instead of a regular expression per reading.
-    """
-    t = col(c)
-    n = F.length(t)
-    zulu = t.endswith("Z")
-    offset = zulu | (F.substring(t, -6, 1).isin("+", "-") & (F.substring(t, -3, 1) == ":"))
-    core = F.when(zulu, n - 1).otherwise(n - 6)
-    return (
-        (n >= 17) & offset & (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-")
-        & (F.substring(t, 11, 1) == "T") & (F.substring(t, 14, 1) == ":")
-        & ((core == 16) | ((core >= 19) & (F.substring(t, 17, 1) == ":")))
-    )
+# ISO-8601 instant with an explicit offset: date, 'T', time to the minute with
+# optional seconds and fraction, then 'Z' or +hh:mm / -hh:mm.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
 
 
 def parse_instant(c) -> Column:
-    """An ISO-8601 instant with its offset ('Z' or +hh:mm), else NULL."""
+    """An ISO-8601 instant with its offset ('Z' or +hh:mm), else NULL.
+
+    The shape is checked first, so the lenient cast never accepts '2026',
+    'now' or a local time without offset.
+    """
     t = col(c)
-    return F.when(iso_shape(t), t.try_cast("timestamp"))
+    return F.when(t.rlike(ISO_INSTANT), t.try_cast("timestamp"))
 
 
 def parse_number(c) -> Column:

@@ -160,13 +160,16 @@ def facility_readings(long: DataFrame, start, end, cfg: GridConfig = DEFAULT) ->
     shuffle, so the later aggregation only sees rows it keeps.
     """
     aliases = F.create_map(*[x for k, v in cfg.metric_aliases.items() for x in (F.lit(k), F.lit(v))])
-    ts = X.parse_instant("interval_text")
-    return long.select(
-        ts.alias("interval_ts"),
-        "facility_code",
+    typed = F.struct(
+        X.parse_instant("interval_text").alias("interval_ts"),
+        F.col("facility_code"),
         F.try_element_at(aliases, F.lower("metric")).alias("metric"),
         X.parse_number("value_text").alias("value"),
-    ).where(
+    )
+    # The one-element `inline` evaluates the parse once per reading: filters on
+    # generated columns stay above the generator, where Catalyst would
+    # otherwise copy the parse into every pushed-down predicate.
+    return long.select(F.inline(F.array(typed))).where(
         (F.col("interval_ts") >= F.lit(start))
         & (F.col("interval_ts") < F.lit(end))
         & F.col("value").isNotNull()
