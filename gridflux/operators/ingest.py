@@ -16,6 +16,9 @@ from gridflux.functions import expressions as X
 from gridflux.functions.joins import bounded
 from gridflux.sources.schemas import CONTRACT_COLUMNS
 
+# Exact, order-independent summation type for readings.
+EXACT_SUM = "decimal(28,9)"
+
 
 def catalogue_units(raw: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
     """One row per unit of each catalogue record; records without units keep one row.
@@ -182,12 +185,15 @@ def facility_intervals(readings: DataFrame) -> DataFrame:
     """Sum units to facilities and spread the metrics into columns in one aggregation.
 
     Repeated points are added, not deduplicated. A metric absent from a cell
-    stays NULL.
+    stays NULL. Values are summed as decimals (9 places hold every reading's
+    text exactly) and converted back once, so a facility's total is the same
+    however its readings are split across partitions; change detection
+    compares these totals exactly.
     """
-    m, v = F.col("metric"), F.col("value")
+    m, v = F.col("metric"), F.col("value").cast(EXACT_SUM)
     return readings.groupBy("interval_ts", "facility_code").agg(
-        F.sum(F.when(m == "power_mw", v)).alias("power_mw"),
-        F.sum(F.when(m == "emissions_tco2e", v)).alias("emissions_tco2e"),
+        F.sum(F.when(m == "power_mw", v)).cast("double").alias("power_mw"),
+        F.sum(F.when(m == "emissions_tco2e", v)).cast("double").alias("emissions_tco2e"),
     )
 
 

@@ -39,13 +39,17 @@ STAGING_VIEWS = ("stg_facilities", "stg_power_emissions", "stg_market")
 
 # -- exports ---------------------------------------------------------------------------------
 
+# Text is kept exactly: no trimming of leading or trailing spaces either way.
+_CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a headed CSV dataset."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
 
 
 def gated_contract(g: Grid) -> tuple[DataFrame, list]:
