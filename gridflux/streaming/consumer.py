@@ -129,9 +129,10 @@ class ConsumerJob:
     def __init__(self, spark: SparkSession, root: str, facilities: DataFrame, base_fact: DataFrame,
                  n: int = 288, cfg: GridConfig = DEFAULT):
         self.spark, self.root, self.n, self.cfg = spark, root, n, cfg
-        ids = facilities.select("facility_code", "facility_id")
         ids_path = os.path.join(root, "facility_ids")
-        _write(ids, ids_path)
+        # A restarted job keeps the lookup its earlier batches used.
+        if not _exists(spark, ids_path):
+            _write(facilities.select("facility_code", "facility_id"), ids_path)
         self.ids = spark.read.parquet(ids_path)
         stats = base_fact.agg(F.coalesce(F.max("obs_id"), F.lit(0)).alias("m")).first()
         self.base_max = int(stats["m"])
@@ -238,8 +239,9 @@ def consume_folder(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT,
     g = Grid(spark, folder, cfg)
     root = root or session.run_folder(spark, "consumer")
     base = os.path.join(root, "base_fact")
-    fact = warehouse.observation_table(g.contract, g.facilities, cfg=g.cfg, max_intervals=g.max_intervals)
-    _write(fact, base)
+    # The base fact is landed once per job; a restart continues from the same one.
+    if not _exists(spark, base):
+        _write(warehouse.observation_table(g.contract, g.facilities, cfg=g.cfg, max_intervals=g.max_intervals), base)
     job = ConsumerJob(spark, root, g.facilities, spark.read.schema(schemas.FACILITY_POWER_EMISSIONS).parquet(base),
                       n, g.cfg)
     stream = tables.stream_table(spark, folder, "feed_messages", schemas.FEED_MESSAGES, max_files)
