@@ -53,11 +53,16 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def gated_contract(g: Grid) -> tuple[DataFrame, list]:
-    """The contract checkpointed once (lineage cut in the shared folder), then gated.
+    """The contract computed once into a staging table in the shared folder, then gated.
 
-    Raises quality.GateFailed before anything is written when an error check fails.
+    The staging table cuts the lineage, so the gate, the export and the
+    warehouse all read the same rows without recomputing them. Raises
+    quality.GateFailed, before any export or table is written, when an error
+    check fails.
     """
-    contract = g.contract.checkpoint(eager=True)
+    staging = os.path.join(session.run_folder(g.spark, "staging"), "contract")
+    g.contract.write.mode("overwrite").parquet(staging)
+    contract = g.spark.read.schema(schemas.CONTRACT).parquet(staging)
     report = quality.quality_gate(contract, g.start, g.end, g.cfg)
     return contract, quality.assert_gate(report)
 
