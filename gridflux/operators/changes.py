@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gridflux.config import DEFAULT, GridConfig
 from gridflux.functions import expressions as X
-from gridflux.functions.joins import bounded
 from gridflux.operators.warehouse import gapless_ids
 from gridflux.sources.schemas import CONTRACT_COLUMNS
 
@@ -89,7 +88,3 @@ def change_feed(new_rows: DataFrame, published_at: str, max_intervals: int, cfg:
     encoded = encode_events(changed, published_at, cfg)
     numbered = number_in_order(encoded, "seq", max_intervals, cfg)
     return numbered.select("seq", "interval_ts", "facility_code", "value")
-
-
-def dims_bounded(df: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
-    return bounded(df, cfg)
