@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import functools
 import tempfile
 import uuid
 
@@ -32,22 +32,26 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared durable folder named by `spark.checkpoint.dir`.
 
-    On a cluster this must be set to shared storage. Only when it is unset (a
-    local session) a private folder is created and registered.
+    Executors and the driver exchange intermediate tables through it, so a
+    cluster must name shared storage. A local session without the setting gets a
+    private folder, which its only machine shares with itself.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="gridflux-state-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
+        root = _local_root()
     return root
 
 
+@functools.cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="gridflux-state-")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared checkpoint root."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
-    return path
+    return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def local_session(app: str = "gridflux", cores: int = 8, partitions: int = 8) -> SparkSession:
@@ -62,6 +66,7 @@ def local_session(app: str = "gridflux", cores: int = 8, partitions: int = 8) ->
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(_CHECKPOINT_KEY, _local_root())
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -17,9 +16,6 @@ def spark():
     from gridflux.session import local_session
 
     s = local_session("gridflux-tests", cores=4, partitions=4)
-    # A test session names its own shared folder; a cluster sets spark.checkpoint.dir.
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gridflux-test-"))
     yield s
     s.stop()
 
