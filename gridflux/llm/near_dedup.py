@@ -17,8 +17,8 @@ from gridflux.llm.words import mix, pieces, shingle_sets
 BINS = 256
 #: Chance that a pair exactly at the wanted similarity shares no bucket.
 MISS = 1e-5
-#: Documents of a bucket that one later pass compares with the rest of it, as a factor over the pass before.
-WIDER = 8
+#: Other bands that one later pass joins to each band to form finer buckets.
+PARTNERS = 8
 
 
 def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
@@ -33,10 +33,12 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
 
     One-permutation hashing gives each distinct shingle set one signature, whose
     empty bins are filled by optimal densification. Bands of the signature name
-    buckets. Each bucket first yields a star: its smallest id against all others.
-    Links are confirmed on the full sets. Where a bucket then still holds several
-    groups, its next members are compared with the rest, until none is left, so
-    the star loses no link and pairs inside a group are never listed.
+    buckets, and each bucket yields a star: one member against all others. Links
+    are confirmed on the full sets. A star can miss a link between two of its
+    outer members. So the members of buckets that still hold several groups meet
+    again in finer buckets, named by two bands and with other centres, until a
+    pass finds no further link. Pairs thus grow with the rows of buckets and never
+    with the square of a group.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -45,19 +47,19 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     signed = scratch.save(
         docs.mapInArrow(_signer(shingle_words, rows), f"id {id_type}, n_shingles bigint, digest binary, bands array<bigint>"),
         "signatures")
-    sets = signed.where("n_shingles > 0 and id is not null").groupBy("digest").agg(
-        F.min("id").alias("first"), F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands"))
+    sets = scratch.save(signed.where("n_shingles > 0 and id is not null").groupBy("digest").agg(
+        F.min("id").alias("first"), F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands")), "sets")
     in_bucket = Window.partitionBy("bucket").orderBy("id")
     buckets = scratch.save(
         sets.select(F.col("first").alias("id"), "n", F.posexplode("bands").alias("band", "key"))
         .select("id", "n", F.xxhash64("band", "key").alias("bucket"))
-        .select("*", F.row_number().over(in_bucket).alias("place"), F.lead("id").over(in_bucket).alias("next"),
+        .select("*", F.lead("id").over(in_bucket).alias("next"),
                 F.first("id").over(in_bucket).alias("hub"), F.first("n").over(in_bucket).alias("hub_n"))
-        .where("place > 1 or next is not null").drop("next"), "buckets")
+        .where("id <> hub or next is not null").drop("next"), "buckets")
     shingles = scratch.save(
         docs.join(buckets.select("id").distinct(), "id", "left_semi")
         .mapInArrow(_shingler(shingle_words), f"id {id_type}, shingles array<bigint>").dropDuplicates(["id"]), "shingles")
-    roots = _linked(buckets, shingles, percent, scratch)
+    roots = _linked(sets, shingles, buckets, percent, scratch)
     members = signed.select("id", "n_shingles", "digest").join(sets.select("digest", "first"), "digest", "left")
     component = F.coalesce("root", "first", "id")
     return members.join(roots.withColumnRenamed("id", "first"), "first", "left").select(
@@ -71,27 +73,32 @@ def band_rows(similarity: float) -> int:
     return max(fits, default=1)
 
 
-def _linked(buckets: DataFrame, shingles: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def _linked(sets: DataFrame, shingles: DataFrame, buckets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """(id, root) of all linked sets."""
-    near = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)  # else too unequal in size to be linked
-    pairs = buckets.where((F.col("place") > 1) & near("n", "hub_n")).select(F.col("hub").alias("a"), F.col("id").alias("b"))
-    tested = scratch.save(_confirm(pairs.distinct(), shingles, percent), "tested-1")
-    roots = connected_components(tested.where("linked"), scratch, "roots-1")
-    done = 1
-    while True:
-        placed = buckets.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("place").alias("size"))
-        mixed = mixed.where((F.col("low") < F.col("high")) & (F.col("size") > done + 1)).select("bucket")
-        rest = scratch.save(placed.join(mixed, "bucket", "left_semi").select("bucket", "id", "n", "place", "root"), f"rest-{done}")
-        if rest.isEmpty():
-            return roots
-        last = done * WIDER
-        hubs = rest.where(F.col("place").between(done + 1, last)).toDF("bucket", "a", "a_n", "a_place", "a_root")
-        pairs = rest.join(hubs, "bucket").where((F.col("place") > F.col("a_place")) & (F.col("root") != F.col("a_root")) & near("n", "a_n"))
-        pairs = pairs.select("a", F.col("id").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
-        tested = tested.union(scratch.save(_confirm(pairs, shingles, percent), f"tested-{last}"))
-        roots = connected_components(roots.toDF("a", "b").union(tested.where("linked").select("a", "b")), scratch, f"roots-{last}")
-        done = last
+    near = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")  # else too unequal in size to be linked
+    pairs = buckets.where((F.col("hub") != F.col("id")) & near).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    tested = scratch.save(_confirm(pairs, shingles, percent), "tested-0")
+    roots = connected_components(tested.where("linked"), scratch, "roots-0")
+    whole = Window.partitionBy("bucket")
+    split = (buckets.select("bucket", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+             .select("id", F.min("root").over(whole).alias("low"), F.max("root").over(whole).alias("high")).where("low < high"))
+    split = scratch.save(sets.select(F.col("first").alias("id"), "n", "bands").join(split.select("id").distinct(), "id", "left_semi"), "split")
+    bands = len(split.select("bands").first()[0]) if not split.isEmpty() else 0
+    for turn in range(1, bands, PARTNERS):
+        partners = F.array(*map(F.lit, range(turn, min(turn + PARTNERS, bands))))
+        members = split.join(roots, "id", "left").select(
+            "id", "n", F.coalesce("root", "id").alias("root"), "bands", F.explode(partners).alias("step"))
+        keys = F.transform("bands", lambda key, k: F.xxhash64(k, "step", key, F.get("bands", (k + F.col("step")) % bands)))
+        members = members.select("id", "n", "root", F.explode(keys).alias("bucket"))
+        hub = Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket"), "id")
+        pairs = members.select("id", "n", "root", *[F.first(c).over(hub).alias(f"hub{s}") for c, s in (("id", ""), ("n", "_n"), ("root", "_root"))])
+        pairs = pairs.where((F.col("root") != F.col("hub_root")) & near).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+        new = scratch.save(_confirm(pairs.distinct().join(tested, ["a", "b"], "left_anti"), shingles, percent), f"tested-{turn}")
+        if new.where("linked").isEmpty():
+            break
+        tested = tested.union(new)
+        roots = connected_components(roots.toDF("a", "b").union(new.where("linked").select("a", "b")), scratch, f"roots-{turn}")
+    return roots
 
 
 def _confirm(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
