@@ -47,8 +47,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0]:starts[-1]], starts - starts[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hash of every word in order, and the index of each text's first word."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every word in order the 64-bit hash and the byte it begins at; of each text the index of its first word."""
     data, starts = text_bytes(texts)
     hashes, begins = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     at = 0
@@ -61,7 +61,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes.append(h)
         begins.append(b)
         at = end
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), starts)
+    begins = np.concatenate(begins)
+    return np.concatenate(hashes), begins, np.searchsorted(begins, starts)
 
 
 def _block_words(data: np.ndarray, starts: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +89,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     A text with fewer words has one shingle, its whole sequence of words; one
     without words has none.
     """
-    words, first = word_hashes(texts)
+    words, _, first = word_hashes(texts)
     for a, b in zip(first[:-1], first[1:]):
         yield _shingles(words[a:b], size)
 
