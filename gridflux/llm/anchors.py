@@ -33,23 +33,38 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return mix(total) | np.uint64(1)
 
 
-def anchors(data: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, starts: np.ndarray, window: int, block: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
     """Positions of anchors and their hashes, for texts that begin at `starts` (the last entry ends the last text).
 
     Every stretch of `window` bytes inside one text holds an anchor, and which of
     its positions are anchors for it depends on its bytes alone: those with the
     smallest hash. So stretches that are equal share an anchor at the same place.
     """
+    found = [_block_anchors(data[at:at + block + window], starts - at, window, block) for at in range(0, len(data), block)]
+    at = np.concatenate([np.empty(0, np.int64), *[places + k * block for k, (places, _) in enumerate(found)]])
+    hashes = np.concatenate([np.empty(0, np.uint64), *[h for _, h in found]])
+    at, first = np.unique(at, return_index=True)
+    return at, hashes[first]
+
+
+def _block_anchors(data: np.ndarray, starts: np.ndarray, window: int, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors of the stretches that begin in the first `block` bytes."""
     hashes = gram_hashes(data)
     span = window - GRAM + 1
     least = _over(hashes, span, np.minimum, _ahead)
-    ends = np.repeat(starts[1:], np.diff(starts))
-    least[np.arange(len(data)) + window > ends] = 0
-    behind = lambda x, by: np.concatenate([np.zeros(min(by, len(x)), x.dtype), x[:max(len(x) - by, 0)]])
-    at = np.flatnonzero(_over(least, span, np.maximum, behind) == hashes)
+    least[block:] = 0
+    for edge in starts[np.searchsorted(starts, 1):np.searchsorted(starts, len(data) + window)]:
+        least[max(edge - window + 1, 0):edge] = 0  # a stretch from here would leave its text
+    at = np.flatnonzero(_over(least, span, np.maximum, _behind) == hashes)
     return at, hashes[at]
 
 
+def _behind(x: np.ndarray, by: int) -> np.ndarray:
+    out = np.zeros_like(x)
+    out[by:] = x[:max(len(x) - by, 0)]
+    return out
+
+
 def _over(x: np.ndarray, span: int, pick, move) -> np.ndarray:
     """The extreme of each run of `span` places, by runs of doubling length."""
     width = 1

@@ -14,6 +14,7 @@ from gridflux.llm.near_dedup import near_duplicates
 from gridflux.llm.packing import pack_documents
 from gridflux.llm.personal_data import find_personal_data
 from gridflux.llm.quality import fit_quality, score_quality
+from gridflux.llm.repeats import remove_repeats
 from gridflux.llm.url_rules import judge_urls
 
 #: Which parts of the crawl are wanted: all of .com but the English pages of example.com, save its www host, and two blocked sections of .net.
@@ -81,3 +82,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, and where."""
     return find_leaks(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that earlier ones hold."""
+    left = remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
