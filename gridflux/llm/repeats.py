@@ -182,14 +182,21 @@ def _answer_surroundings(window: int):
         ids = unpack("ids", np.int64)
         sizes, ids = [len(i) for i in ids], np.concatenate(ids)
         around = np.concatenate(unpack("asked", np.uint8)).reshape(len(ids), -1)
-        reply = np.full((len(ids), 2), 255, np.uint8)
-        before = window - GRAM
+        order = np.lexsort((ids, *_digits(around).T[::-1]))
+        new = np.ones(len(order), bool)
+        new[1:] = (around[order[1:]] != around[order[:-1]]).any(axis=1)
+        heads, of = order[new], np.empty(len(order), np.int64)
+        of[order] = np.cumsum(new) - 1
+        own = np.full((len(heads), 2), 255, np.uint8)  # of each surrounding where its smallest id has it
+        before, rows, first = window - GRAM, around[heads], ids[heads]
         for distance in range(before + 1):
-            valid = np.flatnonzero((around[:, -2] >= distance) & (around[:, -1] >= window - distance))
-            least = smallest_holder(around[valid, before - distance:before - distance + window], ids[valid])
-            hit = valid[least < ids[valid]]
-            reply[hit, 0] = np.minimum(reply[hit, 0], distance)
-            reply[hit, 1] = distance
+            valid = np.flatnonzero((rows[:, -2] >= distance) & (rows[:, -1] >= window - distance))
+            least = smallest_holder(rows[valid, before - distance:before - distance + window], first[valid])
+            hit = valid[least < first[valid]]
+            own[hit, 0] = np.minimum(own[hit, 0], distance)
+            own[hit, 1] = distance
+        whole = np.stack([window - around[:, -1], around[:, -2]], axis=1)
+        reply = np.where((ids > first[of])[:, None], whole, own[of])
         return _replies(table, [r.tobytes() for r in np.split(reply, np.cumsum(sizes)[:-1])])
     return answer
 
