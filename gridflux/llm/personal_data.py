@@ -86,7 +86,7 @@ def _bootstrap(candidates: DataFrame, words: DataFrame, scratch: Scratch) -> Dat
     """Candidates that stand after a pattern, in the columns of the matches."""
     candidates = candidates.where("context <> ''")
     often = candidates.groupBy("context").agg(F.count_distinct("match").alias("matches")).where(F.col("matches") >= SUPPORT)
-    uses = scratch.save(words.join(often, "context", "left_semi").groupBy("context").agg(F.count("*").alias("uses")), "contexts")
+    uses = scratch.save(words.groupBy("context").agg(F.count("*").alias("uses")).join(often, "context", "left_semi"), "contexts")
     candidates = scratch.save(candidates.join(uses, "context"), "candidates")
     known = candidates.where(F.col("match").rlike(SEED)).select("match").distinct()
     for turn in range(ROUNDS):
