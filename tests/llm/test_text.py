@@ -123,7 +123,7 @@ def test_personal_data(docs):
     assert found[1].spans == first and found[1].base_sha256 == hashlib.sha256(first.encode()).hexdigest()
     assert (found[1].n_email, found[1].n_ip, found[1].n_card, found[1].n_phone) == (1, 1, 1, 1)
     assert found[2].spans == found[3].spans == found[5].spans == ""
-    assert found[4].spans == "email:4:9,email:9:14,ip:15:22,ip:23:30"
+    assert found[4].spans == "email:4:9,email:9:15,ip:16:23,ip:24:31"
     assert found[40].spans == "identifier:7:13" and found[40].n_email == 0
     assert find_personal_data(docs()).count() == 0
 
