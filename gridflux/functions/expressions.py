@@ -41,10 +41,14 @@ def parse_instant(c) -> Column:
     return F.when(t.rlike(ISO_INSTANT), t.try_cast("timestamp"))
 
 
+# A decimal number with an optional exponent; the cast alone would also take '12d', '0x1p3' and 'Infinity'.
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_number(c) -> Column:
-    """A double from text; NaN, empty and non-numeric text give NULL."""
-    v = col(c).try_cast("double")
-    return F.nanvl(v, F.lit(None).cast("double"))
+    """A finite double from text; NaN, infinite, empty and non-numeric text give NULL."""
+    v = F.when(col(c).rlike(DECIMAL_NUMBER), col(c).try_cast("double"))
+    return F.when(F.abs(v) < float("inf"), v)
 
 
 def nan_to_null(c) -> Column:

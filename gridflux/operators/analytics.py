@@ -120,9 +120,11 @@ def mix_summary(mix: DataFrame, kpis: DataFrame) -> DataFrame:
     )
     klass = (F.when(F.col("fuel_group").isin(*RENEWABLE_GROUPS), "Renewables")
              .when(F.col("fuel_group").isin(*FOSSIL_GROUPS), "Fossils"))
-    subtotals = mix.where(klass.isNotNull()).groupBy(klass.alias("label")).agg(
-        F.sum("energy_mwh").alias("energy_mwh"), F.sum("emissions_tco2e").alias("emissions_tco2e")
-    ).select("label", F.lit("subtotal").alias("row_kind"), "energy_mwh", "emissions_tco2e")
+    # Both subtotals stand even where no group belongs to them.
+    total = lambda label, c: F.coalesce(F.sum(F.when(klass == label, F.col(c))), F.lit(0.0)).alias(c)
+    subtotals = mix.agg(F.array(*[
+        F.struct(F.lit(label).alias("label"), F.lit("subtotal").alias("row_kind"), total(label, "energy_mwh"), total(label, "emissions_tco2e"))
+        for label in ("Renewables", "Fossils")]).alias("rows")).select(F.inline("rows"))
     # The grid totals are one row; they enter as scalar subqueries.
     e_tot = kpis.select("total_energy_mwh").scalar()
     m_tot = kpis.select("total_emissions_tco2e").scalar()
@@ -239,8 +241,7 @@ def region_comparison(region: DataFrame, a: str = "VIC1", b: str = "TAS1") -> Da
     )
     ia, ib = F.col("_ia"), F.col("_ib")
     present = F.coalesce(F.col("_ha"), F.lit(False)) & F.coalesce(F.col("_hb"), F.lit(False))
-    ratio = F.when(~present, F.lit(0.0)).when(ia.isNull() | ib.isNull(), F.lit(None)).when(
-        ib == 0, F.lit(0.0)).otherwise(ia / ib)
+    ratio = F.when(~present | (ib == 0), F.lit(0.0)).otherwise(ia / ib)
     return agg.select(ratio.cast("double").alias("vic_tas_ratio"), "top_region", "top_energy_mwh")
 
 

@@ -46,6 +46,32 @@ def change_summary(contract: DataFrame) -> DataFrame:
     return per.select("interval_ts", "emitted", "skipped", F.sum("emitted").over(running).alias("running_emitted"))
 
 
+def change_summary_by_region(contract: DataFrame) -> DataFrame:
+    """Per interval and region: rows emitted and skipped by the change-only feed."""
+    return flag_changes(contract).groupBy("interval_ts", "network_region").agg(
+        F.count_if("changed").alias("emitted"), F.count_if(~F.col("changed")).alias("skipped"))
+
+
+def facility_gaps(contract: DataFrame, facilities: DataFrame, start, end, cfg: GridConfig = DEFAULT) -> DataFrame:
+    """Each facility's unbroken stretches of [start, end) without a reading.
+
+    A stretch lies between two neighbouring readings, so the window's edges join
+    the readings as marks and no row per missing interval is ever made.
+    """
+    step = cfg.interval_minutes * 60
+    place = F.floor((F.unix_seconds("interval_ts") - F.unix_seconds(F.lit(start))) / step)
+    length = int((end - start).total_seconds()) // step
+    seen = contract.select("facility_code", place.alias("place")).where((F.col("place") >= 0) & (F.col("place") < length))
+    edges = facilities.select("facility_code").distinct()
+    marks = seen.join(edges, "facility_code", "left_semi").distinct().union(
+        edges.select("facility_code", F.explode(F.array(F.lit(-1), F.lit(length)).cast("array<bigint>"))))
+    before = F.lag("place").over(Window.partitionBy("facility_code").orderBy("place"))
+    at = lambda place: F.timestamp_seconds(F.unix_seconds(F.lit(start)) + place * step)
+    return marks.withColumn("before", before).where("place > before + 1").select(
+        "facility_code", at(F.col("before") + 1).alias("gap_start"), at(F.col("place")).alias("gap_end"),
+        (F.col("place") - F.col("before") - 1).alias("n_intervals"))
+
+
 def encode_events(contract: DataFrame, published_at: str, cfg: GridConfig = DEFAULT) -> DataFrame:
     """Contract rows as 13-field JSON messages; missing values are explicit nulls."""
     msg = F.struct(

@@ -14,7 +14,8 @@ from gridflux.functions import expressions as X
 from gridflux.sources.schemas import FEED_MESSAGE_JSON
 
 _CORRUPT = "_corrupt"
-_PARSE_SCHEMA = T.StructType(FEED_MESSAGE_JSON.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
+_PARSE_SCHEMA = T.StructType([
+    T.StructField("sent", T.ArrayType(FEED_MESSAGE_JSON)), T.StructField("end", T.IntegerType()), T.StructField(_CORRUPT, T.StringType())])
 
 DECODED_COLUMNS = (
     "arrival_seq", "received_at", "event_time", "event_time_text", "facility_code", "facility_name",
@@ -29,13 +30,14 @@ def parsed(messages: DataFrame) -> DataFrame:
     A value is malformed when it is not a JSON object: it fails to parse, is
     truncated, or is another JSON type. Numbers are parsed from the sent text.
     """
-    m = F.from_json("value", _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    v = F.ltrim(F.col("value"))
-    with_m = messages.select("arrival_seq", "received_at", "value", m.alias("m"))
-    bad = (
-        F.col("value").isNull() | ~v.startswith("{") | F.col("m").isNull() | F.col(f"m.{_CORRUPT}").isNotNull()
-    )
-    return with_m.withColumn("malformed", bad)
+    # The parser stops after one value, so the text is parsed inside an object: what follows the message then breaks it.
+    whole = F.from_json(F.concat(F.lit('{"sent":['), "value", F.lit('],"end":1}')), _PARSE_SCHEMA, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
+    with_m = messages.select("arrival_seq", "received_at", "value", whole.alias("w"))
+    bad = (~F.col("value").rlike(r"^[ \t\r\n]*\{") | F.col(f"w.{_CORRUPT}").isNotNull() | (F.size("w.sent") != 1)
+           | F.get("w.sent", F.lit(0)).isNull() | F.col("w.end").isNull())
+    return with_m.select("arrival_seq", "received_at", "value", F.get("w.sent", F.lit(0)).alias("m"),
+                         F.coalesce(bad, F.lit(True)).alias("malformed"))
 
 
 def _typed(df: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from gridflux.functions import expressions as X
 from gridflux.functions.joins import bounded
 from gridflux.sources.schemas import CONTRACT_COLUMNS
 
-# Exact, order-independent summation type for readings.
-EXACT_SUM = "decimal(28,9)"
+# Sums of this type are exact and so do not depend on their order.
+EXACT_SUM = "decimal(28,18)"
 
 
 def catalogue_units(raw: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
@@ -185,16 +185,20 @@ def facility_intervals(readings: DataFrame) -> DataFrame:
     """Sum units to facilities and spread the metrics into columns in one aggregation.
 
     Repeated points are added, not deduplicated. A metric absent from a cell
-    stays NULL. Values are summed as decimals (9 places hold every reading's
-    text exactly) and converted back once, so a facility's total is the same
-    however its readings are split across partitions; change detection
-    compares these totals exactly.
+    stays NULL. Values are summed as decimals and converted back once, so a
+    facility's total is the same however its readings are split across
+    partitions; change detection compares these totals exactly. The rare value
+    that the decimal type cannot hold without loss is added as a double.
     """
-    m, v = F.col("metric"), F.col("value").cast(EXACT_SUM)
-    return readings.groupBy("interval_ts", "facility_code").agg(
-        F.sum(F.when(m == "power_mw", v)).cast("double").alias("power_mw"),
-        F.sum(F.when(m == "emissions_tco2e", v)).cast("double").alias("emissions_tco2e"),
-    )
+    exact = F.col("value").try_cast(EXACT_SUM)
+    fits = F.coalesce(exact.cast("double") == F.col("value"), F.lit(False))
+
+    def total(metric: str) -> F.Column:
+        of = F.col("metric") == metric
+        held, rest = F.sum(F.when(of & fits, exact)).cast("double"), F.sum(F.when(of & ~fits, F.col("value")))
+        return F.coalesce(held + rest, held, rest).alias(metric)
+
+    return readings.groupBy("interval_ts", "facility_code").agg(total("power_mw"), total("emissions_tco2e"))
 
 
 def contract_dimension(units: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:

@@ -125,8 +125,8 @@ def gross_fuel_mix(contract: DataFrame, top: int = 10) -> DataFrame:
     every = Window.partitionBy()
     shares = per.select(
         "*",
-        (F.col("energy_mwh") * 100.0 / F.sum("energy_mwh").over(every)).alias("energy_share_pct"),
-        (F.col("emissions_tco2e") * 100.0 / F.sum("emissions_tco2e").over(every)).alias("emissions_share_pct"),
+        F.try_divide(F.col("energy_mwh") * 100.0, F.sum("energy_mwh").over(every)).alias("energy_share_pct"),
+        F.try_divide(F.col("emissions_tco2e") * 100.0, F.sum("emissions_tco2e").over(every)).alias("emissions_share_pct"),
     )
     return shares.orderBy(F.col("energy_mwh").desc(), "fueltech_id").limit(top)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridflux.config import DEFAULT, GridConfig
 from gridflux.operators import changes as C
 from gridflux.operators import feed as FD
+from gridflux.operators import ingest
 from gridflux.operators import live as L
 from gridflux.operators import timejoin as TJ
 from gridflux.plans.build import Grid
@@ -28,6 +29,17 @@ def change_summary(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT)
     return C.change_summary(Grid(spark, folder, cfg).contract)
 
 
+def change_summary_by_region(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
+    """Live traffic per interval and region, to size the feed."""
+    return C.change_summary_by_region(Grid(spark, folder, cfg).contract)
+
+
+def facility_gap_report(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
+    """Outages and late batches: stretches without readings of every operating facility."""
+    g = Grid(spark, folder, cfg)
+    return C.facility_gaps(g.contract, ingest.operating_facilities(g.units), g.start, g.end, g.cfg)
+
+
 def encode_events(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT,
                   published_at: str = DEFAULT_PUBLISHED_AT) -> DataFrame:
     return C.encode_events(Grid(spark, folder, cfg).contract, published_at, cfg)

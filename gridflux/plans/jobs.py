@@ -39,8 +39,9 @@ STAGING_VIEWS = ("stg_facilities", "stg_power_emissions", "stg_market")
 
 # -- exports ---------------------------------------------------------------------------------
 
-# Text is kept exactly: no trimming of leading or trailing spaces either way.
-_CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Values are kept exactly: spaces, line breaks, quotes, microseconds, and empty text apart from NULL.
+_CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "multiLine": True,
+                "escape": '"', "nullValue": "\\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -77,12 +78,12 @@ def _out(spark: SparkSession, job: str) -> str:
 
 
 def consolidated_contract(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT, out: str | None = None) -> DataFrame:
-    """Raw catalogue and series to the gated contract, exported as CSV; returns the export."""
+    """Raw catalogue and series to the gated contract, exported as CSV; returns the exported rows."""
     g = Grid(spark, folder, cfg)
     out = out or os.path.join(_out(spark, "contract"), "contract.csv")
     contract, _ = gated_contract(g)
     export_contract(contract, out)
-    return read_csv(spark, out, schemas.CONTRACT)
+    return contract.select(*schemas.CONTRACT_COLUMNS)
 
 
 def quality_gate_report(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
@@ -106,7 +107,7 @@ def range_backfill(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT,
     out = out or os.path.join(_out(spark, "backfill"), "contract.csv")
     contract, _ = gated_contract(g)
     export_contract(contract, out)
-    return read_csv(spark, out, schemas.CONTRACT)
+    return contract.select(*schemas.CONTRACT_COLUMNS)
 
 
 # -- fetch planning --------------------------------------------------------------------------
@@ -127,7 +128,7 @@ def fetch_plan(units: DataFrame, landed: DataFrame, windows: list[tuple[date, da
     plan = batches.select("batch_index", "facility_codes", F.explode(wins).alias("w")).select(
         F.col("w.window_start").alias("window_start"), F.col("w.window_end").alias("window_end"),
         F.col("batch_index").cast("int").alias("batch_index"),
-        F.concat(F.lit("batch_"), F.lpad(F.col("batch_index").cast("string"), 3, "0"), F.lit("__"),
+        F.concat(F.lit("batch_"), F.format_string("%03d", "batch_index"), F.lit("__"),
                  F.date_format("w.window_start", "yyyyMMdd"), F.lit("_"), F.date_format("w.window_end", "yyyyMMdd"),
                  F.lit(".json")).alias("file_name"),
         "facility_codes",

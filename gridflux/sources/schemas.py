@@ -86,17 +86,18 @@ MARKET_PRICE_DEMAND = MARKET
 
 # Tables the warehouse creates but no job fills yet; kept so downstream readers
 # find them with a stable shape.
-CORPORATION = _struct(("corporation_id", _I), ("corporation_name", _S), ("abn", _S))
+CORPORATION = _struct(("corporation_id", _I), ("reporting_entity", _S))
 NGER_REPORT = _struct(
-    ("report_id", _I), ("corporation_id", _I), ("reporting_year", _S), ("facility_name", _S),
-    ("state", _S), ("production_mwh", _D), ("emissions_tco2e", _D), ("intensity_tco2e_mwh", _D),
+    ("report_id", _I), ("facility_id", _I), ("fuel_id", _I), ("reporting_year", _S), ("fy_start", _I),
+    ("electricity_prod_mwh", _D), ("scope1_emissions_tco2e", _D), ("scope2_emissions_tco2e", _D),
+    ("total_emissions_tco2e", _D), ("emission_intensity_tco2e", _D),
 )
 LSRE_STATION = _struct(
-    ("station_id", _I), ("station_name", _S), ("state", _S), ("fuel_source", _S),
-    ("capacity_mw", _D), ("accreditation_date", T.DateType()),
+    ("station_id", _I), ("station_name", _S), ("state", _S), ("fuel_source", _S), ("accredited_capacity_mw", _D),
+    ("status", _S), ("accreditation_date", T.DateType()), ("registration_number", _S),
 )
-ABS_REGION = _struct(("region_code", _S), ("region_name", _S), ("state", _S))
-ABS_INDICATOR = _struct(("region_code", _S), ("indicator", _S), ("year", _I), ("value", _D))
+ABS_REGION = _struct(("region_id", _I), ("state", _S), ("region_name", _S))
+ABS_INDICATOR = _struct(("indicator_id", _I), ("region_id", _I), ("data_item", _S), ("year", _I), ("value", _D))
 
 QUALITY_REPORT = _struct(
     ("check_name", _S), ("passed", T.BooleanType()), ("severity", _S), ("gate_ok", T.BooleanType()),

@@ -34,22 +34,18 @@ def window_file_suffix(start: date, end: date) -> str:
 
 
 def window_bounds(start: date, end: date, days: int) -> list[tuple[date, date]]:
-    """Consecutive windows of at most `days` days covering [start, end)."""
-    out = []
-    cur = start
-    while cur < end:
-        nxt = min(cur + timedelta(days=days), end)
-        out.append((cur, nxt))
-        cur = nxt
-    return out
+    """The landing windows of a range: one every `days` days from its start, the last cut at its end."""
+    length = (end - start).days
+    day = [start + timedelta(days=k) for k in range(length + 1)]
+    return [(day[k], day[min(k + days, length)]) for k in range(0, length, days)]
 
 
 def read_series(spark: SparkSession, folder: str, windows: list[tuple[date, date]]) -> DataFrame:
     """Unit readings landed for the given windows only.
 
-    Files are named `batch_*__<start>_<end>.json`; the name filter is pushed to
-    the Parquet scan (StringStartsWith / StringEndsWith), which skips row
-    groups of other windows.
+    Files are named `batch_*__<start>_<end>.json`. The name filter runs in the
+    Parquet scan, but a suffix cannot skip row groups: a history of many windows
+    should be landed in one folder per window.
     """
     df = read_table(spark, folder, "unit_readings", schemas.UNIT_READINGS)
     cond = F.lit(False)
@@ -58,7 +54,19 @@ def read_series(spark: SparkSession, folder: str, windows: list[tuple[date, date
     return df.where(F.col("batch_file").startswith("batch_") & cond)
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """'folder', 'file' or None if nothing is there, as the path's own file system says."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(jpath):
+        return None
+    return "folder" if store.getFileStatus(jpath).isDirectory() else "file"
+
+
 def read_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw market points; none where no market file has landed."""
+    if path_kind(spark, table_path(folder, "market_series")) is None:
+        return spark.createDataFrame([], schemas.MARKET_SERIES)
     return read_table(spark, folder, "market_series", schemas.MARKET_SERIES)
 
 
@@ -84,6 +92,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema, max_files:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if path_kind(spark, path) == "folder":
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

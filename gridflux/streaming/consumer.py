@@ -68,6 +68,14 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _before(spark: SparkSession, root: str, table: str, batch_id: int, schema) -> DataFrame:
+    """A table's state before a micro-batch; only the first one starts from nothing."""
+    path = _version(root, table, batch_id - 1)
+    if batch_id and not _exists(spark, path):
+        raise FileNotFoundError(f"the state that micro-batch {batch_id} builds on is gone: {path}")
+    return _read(spark, path, schema)
+
+
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -153,16 +161,16 @@ class ConsumerJob:
         last = rows.agg(F.max("arrival_seq").alias("s")).first()["s"]
         _write(c.withColumn("last_seq", F.lit(last).cast("long")), _version(root, "counters", batch_id))
 
-        prev_latest = _read(spark, _version(root, "latest", batch_id - 1), DECODED)
+        prev_latest = _before(spark, root, "latest", batch_id, DECODED)
         latest = FD.latest_state(prev_latest.unionByName(rows))
         _write(latest, _version(root, "latest", batch_id))
 
         timed = rows.where(F.col("event_time_text").isNotNull())
-        prev_list = _read(spark, _version(root, "intervals", batch_id - 1), INTERVALS)
+        prev_list = _before(spark, root, "intervals", batch_id, INTERVALS)
         new_list_path = _version(root, "intervals", batch_id)
         _write(advance_intervals(prev_list, timed, self.n), new_list_path)
         new_list = spark.read.schema(INTERVALS).parquet(new_list_path)
-        prev_hist = _read(spark, _version(root, "history", batch_id - 1), DECODED)
+        prev_hist = _before(spark, root, "history", batch_id, DECODED)
         _write(history_records(prev_hist, timed, new_list), _version(root, "history", batch_id))
 
         self._append(rows, batch_id)

@@ -11,6 +11,7 @@ mark per interval under the batch id, which makes a replayed batch harmless.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from gridflux.config import DEFAULT, GridConfig
 from gridflux.operators import changes as C
 from gridflux.plans.build import Grid
 from gridflux.sources import schemas, tables
-from gridflux.streaming.consumer import _all_batches, _write
+from gridflux.streaming.consumer import _all_batches, _exists_dir, _write
 
 CHANGE_OUT = T.StructType(schemas.CONTRACT.fields + [T.StructField("stale", T.BooleanType())])
 CHANGE_STATE = T.StructType([
@@ -60,6 +61,7 @@ def _detect(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd
     stale = np.zeros(len(pdf), dtype=bool)
     if last_ts is not None:
         stale = (ts <= pd.Timestamp(last_ts)).to_numpy()
+    stale |= pdf.duplicated("interval_ts").to_numpy()
     fresh = pdf[~stale]
     p = fresh["power_mw"].astype("float64").to_numpy()
     e = fresh["emissions_tco2e"].astype("float64").to_numpy()
@@ -86,21 +88,43 @@ def stream_change_rows(contract_stream: DataFrame) -> DataFrame:
         _detect, CHANGE_OUT, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def stage_contract_stream(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Write contract rows as a file source in interval order, one file per UTC day."""
-    rows.select(*schemas.CONTRACT_COLUMNS).repartitionByRange(F.to_date("interval_ts")).sortWithinPartitions(
-        "interval_ts", "facility_code").write.mode("overwrite").parquet(path)
+def publish_in_order(spark: SparkSession, rows: DataFrame, root: str, published_at: str | None = None,
+                     max_files: int | None = None, cfg: GridConfig = DEFAULT) -> None:
+    """Land contract rows day by day and run change detection after each day.
+
+    File sources order files by modification time, which says nothing about rows
+    written in parallel, so a day lands only when the stream has taken the day
+    before. Within a day each facility lies in one file. A `root` that an earlier
+    run has used goes on from its state: what has landed is taken first, and only
+    later intervals land.
+    """
+    source = os.path.join(root, "source")
+    landed = None
+    if _exists_dir(spark, source):
+        landed = spark.read.schema(schemas.CONTRACT).option("recursiveFileLookup", True).parquet(source).agg(F.max("interval_ts")).first()[0]
+    if landed is not None:
+        run_changes(spark, source, root, published_at, max_files, cfg)
+        rows = rows.where(F.col("interval_ts") > F.lit(landed))
+    staged = session.run_folder(spark, "staged")
+    rows.select(*schemas.CONTRACT_COLUMNS, F.to_date("interval_ts").alias("day")).write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    for (day,) in rows.select("day").distinct().orderBy("day").collect():  # as many as the range has days
+        rows.where(F.col("day") == F.lit(day)).drop("day").repartition("facility_code").write.parquet(
+            os.path.join(source, f"{day}-{uuid.uuid4().hex[:8]}"))
+        run_changes(spark, source, root, published_at, max_files, cfg)
 
 
 def run_changes(spark: SparkSession, source: str, root: str, published_at: str | None = None,
-                max_files: int = 1, cfg: GridConfig = DEFAULT):
-    """Stream the contract files under `source` through change detection into `root`.
+                max_files: int | None = None, cfg: GridConfig = DEFAULT):
+    """Stream the new contract files under `source` through change detection into `root`.
 
     With `published_at`, changed rows are also encoded as messages and a resume
     mark is saved per interval (running total of messages).
     """
-    stream = spark.readStream.schema(schemas.CONTRACT).option("maxFilesPerTrigger", max_files).parquet(source)
-    detected = stream_change_rows(stream)
+    reader = spark.readStream.schema(schemas.CONTRACT).option("recursiveFileLookup", True)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    detected = stream_change_rows(reader.parquet(source))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = batch.where(~F.col("stale")).select(*schemas.CONTRACT_COLUMNS)
@@ -111,7 +135,7 @@ def run_changes(spark: SparkSession, source: str, root: str, published_at: str |
             return
         msgs = C.encode_events(spark.read.parquet(os.path.join(root, "changes", f"batch={batch_id}")),
                                published_at, cfg)
-        _write(msgs, os.path.join(root, "messages", f"batch={batch_id}"))
+        _write(msgs.orderBy("interval_ts", "facility_code"), os.path.join(root, "messages", f"batch={batch_id}"))
         before = _all_batches(spark, root, "messages", MESSAGES, before=batch_id).count()
         per = spark.read.schema(MESSAGES).parquet(os.path.join(root, "messages", f"batch={batch_id}")).groupBy(
             "interval_ts").agg(F.count(F.lit(1)).alias("n"))
@@ -130,24 +154,28 @@ def run_changes(spark: SparkSession, source: str, root: str, published_at: str |
     return q
 
 
-def stream_changes(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT, max_files: int = 1) -> DataFrame:
-    """The contract streamed day by day through stateful change detection; the emitted rows."""
+def stream_changes(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT, max_files: int | None = None,
+                   root: str | None = None) -> DataFrame:
+    """The contract streamed day by day through stateful change detection; the emitted rows.
+
+    Give the `root` of an earlier run to go on from its state.
+    """
     g = Grid(spark, folder, cfg)
-    root = session.run_folder(spark, "changes")
-    source = os.path.join(root, "source")
-    stage_contract_stream(spark, g.contract, source)
-    run_changes(spark, source, root, None, max_files, g.cfg)
+    root = root or session.run_folder(spark, "changes")
+    publish_in_order(spark, g.contract, root, None, max_files, g.cfg)
     return _all_batches(spark, root, "changes", schemas.CONTRACT)
 
 
 def change_feed_producer(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT,
-                         published_at: str = "2026-05-19T00:00:00+00:00", max_files: int = 1) -> DataFrame:
-    """Publish the change-only messages of the rows after the resume mark; the messages in order."""
+                         published_at: str = "2026-05-19T00:00:00+00:00", max_files: int | None = None,
+                         root: str | None = None) -> DataFrame:
+    """Publish the change-only messages of the rows after the resume mark; all of them in order.
+
+    Give the `root` of an earlier run to go on after its last interval.
+    """
     g = Grid(spark, folder, cfg)
-    root = session.run_folder(spark, "producer")
-    source = os.path.join(root, "source")
+    root = root or session.run_folder(spark, "producer")
     new = C.new_since_mark(g.contract, tables.read_marks(spark, folder), g.max_intervals, None, g.cfg)
-    stage_contract_stream(spark, new, source)
-    run_changes(spark, source, root, published_at, max_files, g.cfg)
+    publish_in_order(spark, new, root, published_at, max_files, g.cfg)
     msgs = _all_batches(spark, root, "messages", MESSAGES)
     return C.number_in_order(msgs, "seq", g.max_intervals, g.cfg).select("seq", "interval_ts", "facility_code", "value")

@@ -10,11 +10,13 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import OrderedDict
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gridflux.operators import changes
 from gridflux.operators import feed as FD
 from gridflux.operators import timejoin as TJ
 from gridflux.plans import build, feed
@@ -72,14 +74,13 @@ def test_restart_and_replay(spark, sf001, one_batch):
     # A second run on the same checkpoint finds nothing new and changes nothing.
     again = consumer.consume_folder(spark, split, max_files=1, root=root)
     assert _figures(again) == first == _figures(one_batch)
-    # Replaying the last batch by hand rewrites its own versions only.
+    # The last micro-batch once more, under its own id, as after a failure before its commit.
     last = job.last_batch()
-    batch = spark.read.parquet(os.path.join(root, "decoded", f"batch={last}"))
-    assert batch.count() >= 0
-    msgs = tables.read_feed(spark, split).where(F.col("arrival_seq").isin(
-        [r.arrival_seq for r in job.decoded().orderBy(F.desc("arrival_seq")).limit(3).collect()]))
-    job.process(msgs, last + 1)
-    assert job.appended().count() == one_batch.appended().count()
+    seqs = [r.arrival_seq for t in ("decoded", "quarantine") for r in spark.read.parquet(os.path.join(root, t, f"batch={last}")).collect()]
+    before = _rows(job.appended(), ["obs_id"]), _rows(job.history(), ["event_time_text", "facility_code"])
+    job.process(tables.read_feed(spark, split).where(F.col("arrival_seq") >= min(seqs)), last)
+    assert _figures(job) == first
+    assert (_rows(job.appended(), ["obs_id"]), _rows(job.history(), ["event_time_text", "facility_code"])) == before
 
 
 def test_rolling_history_matches_simulation(spark, sf001, one_batch):
@@ -161,3 +162,19 @@ def test_market_trailing_matches_brute_force(spark, sf001):
     six = pd.Timedelta(hours=6)
     want = sum(int(((m.interval_ts >= p - six) & (m.interval_ts <= p)).sum()) for p in probes.probe_ts)
     assert got == want
+
+
+def test_changes_streamed_over_days_and_a_restart(spark, tmp_path):
+    """A site's rows over seven days, the last three only landing after a restart."""
+    start = datetime(2026, 5, 12)
+    rows = [(start + timedelta(hours=3 * k), f"F{f}", None, "NSW1", "wind", 1.0, None, None, float(k * (f + 1) // 3), None if k % 5 else 1.0)
+            for k in range(56) for f in range(6)]
+    df = spark.createDataFrame(rows, schemas.CONTRACT)
+    want = _rows(changes.changed_rows(df), ["interval_ts", "facility_code"])
+    whole, halted = str(tmp_path / "whole"), str(tmp_path / "halted")
+    producer.publish_in_order(spark, df, whole, "now")
+    producer.publish_in_order(spark, df.where(F.col("interval_ts") < F.lit(start + timedelta(days=4, hours=7))), halted, "now", max_files=1)
+    producer.publish_in_order(spark, df, halted, "now")
+    sent = [_rows(spark.read.parquet(f"{root}/messages").drop("batch"), ["interval_ts", "facility_code"]) for root in (whole, halted)]
+    assert sent[0] == sent[1] and len(sent[0]) == len(want)
+    assert _rows(spark.read.parquet(f"{halted}/changes").select(*schemas.CONTRACT_COLUMNS), ["interval_ts", "facility_code"]) == want

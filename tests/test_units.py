@@ -2,131 +2,128 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridflux.functions import expressions as X
-from gridflux.operators import ingest, quality
-from gridflux.sources import schemas
+from gridflux.operators import changes, feed, ingest, quality
+from gridflux.plans import jobs
+from gridflux.sources import schemas, tables
 
 UTC = timezone.utc
-T0 = datetime(2026, 5, 12, tzinfo=UTC)
-
-
-def _units(spark):
-    # Three units of two made-up facilities; every unit is operating.
-    rows = [
-        (0, 0, "AAA", "Alpha", "NEM", "NSW1", -33.0, 151.0, "AAA1", "coal_black", "operating", 500.0, "GENERATOR"),
-        (0, 1, "AAA", "Alpha", "NEM", "NSW1", -33.0, 151.0, "AAA2", "coal_black", "operating", 500.0, "GENERATOR"),
-        (1, 0, "BBB", "Beta", "NEM", "SA1", -34.9, 138.6, "BBB1", "wind", "operating", 200.0, "GENERATOR"),
-    ]
-    return spark.createDataFrame(rows, "record_pos long, unit_pos int, facility_code string, facility_name string, "
-                                       "network_id string, network_region string, lat double, lon double, "
-                                       "unit_code string, fueltech_id string, status_id string, "
-                                       "capacity_registered_mw double, dispatch_type string")
-
-
-def _long(spark, rows):
-    return spark.createDataFrame(rows, "interval_text string, facility_code string, unit_code string, "
-                                       "metric string, value_text string")
-
-
-def test_units_are_summed_and_capacity_added(spark):
-    long = _long(spark, [
-        ("2026-05-12T00:00:00Z", "AAA", "AAA1", "power", "100"),
-        ("2026-05-12T00:00:00Z", "AAA", "AAA2", "power", "150"),
-        ("2026-05-12T00:00:00Z", "AAA", "AAA1", "emissions", "80"),
-        ("2026-05-12T00:00:00Z", "AAA", "AAA2", "emissions", "120"),
-    ])
-    out = ingest.consolidate(long, _units(spark)).collect()
-    assert len(out) == 1
-    r = out[0]
-    assert (r.power_mw, r.emissions_tco2e, r.capacity_registered_mw) == (250.0, 200.0, 1000.0)
-
-
-def test_window_is_trimmed_and_bad_text_dropped(spark):
-    long = _long(spark, [
-        ("2026-05-12T00:00:00Z", "BBB", "BBB1", "power", "10"),
-        ("2020-03-01T00:00:00+10:00", "BBB", "BBB1", "power", "999"),
-        ("2026-05-19T00:00:00Z", "BBB", "BBB1", "power", "5"),
-        ("2026-05-19T09:59:00+10:00", "BBB", "BBB1", "power", "7"),
-        ("now", "BBB", "BBB1", "power", "1"),
-        ("2026", "BBB", "BBB1", "power", "1"),
-        ("2026-05-12T00:05:00Z", "BBB", "BBB1", "power", "NaN"),
-        ("2026-05-12T00:05:00Z", "BBB", "BBB1", "power", "n/a"),
-        ("2026-05-12T00:05:00Z", "BBB", "BBB1", "Power_MW", "3"),
-        ("2026-05-12T00:05:00Z", "BBB", "BBB1", "voltage", "3"),
-    ])
-    out = {(r.interval_ts, r.power_mw) for r in ingest.consolidate(long, _units(spark)).collect()}
-    assert out == {(datetime(2026, 5, 12, 0, 0), 10.0), (datetime(2026, 5, 18, 23, 59), 7.0),
-                   (datetime(2026, 5, 12, 0, 5), 3.0)}
-
-
-def test_metric_names_and_column_order(spark):
-    long = _long(spark, [
-        ("2026-05-12T00:00:00Z", "BBB", "BBB1", "POWER", "1"),
-        ("2026-05-12T00:00:00Z", "BBB", "BBB1", "co2_emissions", "2"),
-    ])
-    df = ingest.consolidate(long, _units(spark))
-    assert tuple(df.columns) == schemas.CONTRACT_COLUMNS
-    r = df.collect()[0]
-    assert (r.power_mw, r.emissions_tco2e) == (1.0, 2.0)
 
 
-def test_no_readings_gives_empty_contract(spark):
-    df = ingest.consolidate(_long(spark, []), _units(spark))
-    assert tuple(df.columns) == schemas.CONTRACT_COLUMNS and df.count() == 0
+def _listed(spark):
+    """A made-up pumped-hydro site of three turbines and a gas peaker."""
+    sites = [("HILLTOP", "Hilltop\nPumped Hydro", "TAS1", -42.2, 146.4, [("HT1", "hydro", 40.0), ("HT2", "hydro", 42.5), ("HTP", "pumps", 30.0)]),
+             ("QUARRY", "Quarry Peaker", "QLD1", -26.9, 151.2, [("QP", "gas_ocgt", 75.0)])]
+    rows = [(k, n, site, name, "NEM", region, lat, lon, unit, fuel, "operating", capacity, "GENERATOR")
+            for k, (site, name, region, lat, lon, units) in enumerate(sites) for n, (unit, fuel, capacity) in enumerate(units)]
+    return spark.createDataFrame(rows, "record_pos long, unit_pos int, facility_code string, facility_name string, network_id string, "
+                                       "network_region string, lat double, lon double, unit_code string, fueltech_id string, "
+                                       "status_id string, capacity_registered_mw double, dispatch_type string")
 
 
-def _contract(spark, rows):
-    return spark.createDataFrame(rows, schemas.CONTRACT)
+def _totals(spark, *points):
+    """{(interval, site): (power, emissions)} of points (time, site, metric, text)."""
+    sent = spark.createDataFrame([(t, site, "any", metric, text) for t, site, metric, text in points],
+                                 "interval_text string, facility_code string, unit_code string, metric string, value_text string")
+    df = ingest.consolidate(sent, _listed(spark))
+    assert tuple(df.columns) == schemas.CONTRACT_COLUMNS
+    return {(r.interval_ts, r.facility_code): (r.power_mw, r.emissions_tco2e) for r in df.collect()}
 
 
-def _clean(spark):
-    t = datetime(2026, 5, 12)
-    return [
-        (t, "AAA", "Alpha", "NSW1", "coal_black", 500.0, -33.0, 151.0, 250.0, 200.0),
-        (t, "BBB", "Beta", "SA1", "wind", 200.0, -34.9, 138.6, -5.0, 0.0),
-    ]
+NOON = "2026-05-14T12:00:00Z"
 
 
-def _failed(report):
-    return {r.check_name for r in report.collect() if not r.passed}
+def test_sums_lose_no_digits(spark):
+    at = lambda site: (datetime(2026, 5, 14, 12), site)
+    got = _totals(spark, (NOON, "HILLTOP", "power", "0.1"), (NOON, "HILLTOP", "power_mw", "0.2"), (NOON, "HILLTOP", "POWER", "-0.000000000000125"),
+                  (NOON, "QUARRY", "power", "1e25"), (NOON, "QUARRY", "co2_emissions", "0.00000000012"))
+    assert got == {at("HILLTOP"): (0.299999999999875, None), at("QUARRY"): (1e25, 1.2e-10)}
+    assert _totals(spark) == {}
 
 
-def test_clean_contract_passes_gate(spark):
-    report = quality.quality_gate(_contract(spark, _clean(spark)))
-    rows = report.collect()
-    assert len(rows) == 9 and all(r.passed for r in rows) and all(r.gate_ok for r in rows)
-    quality.assert_gate(report)
+def test_text_that_is_no_number(spark):
+    texts = ["12d", "0x1p3", "Infinity", "-inf", "NaN", "", " ", "1,5", "1e999", None]
+    assert _totals(spark, *[(NOON, "QUARRY", "power", t) for t in texts]) == {}
+    df = spark.createDataFrame([(t,) for t in ("7", "+.5", "3.", "-2E-1", " 4 ")], "t string")
+    assert [r.v for r in df.select(X.parse_number("t").alias("v")).collect()] == [7.0, 0.5, 3.0, -0.2, 4.0]
 
 
-def test_negative_emissions_fail_and_raise(spark):
-    rows = _clean(spark)
-    rows[0] = rows[0][:9] + (-10.0,)
-    report = quality.quality_gate(_contract(spark, rows))
-    assert _failed(report) == {"emissions_non_negative"}
-    with pytest.raises(ValueError, match="emissions_non_negative"):
-        quality.assert_gate(report)
+def test_only_the_half_open_window_counts(spark):
+    times = {"2026-05-11T23:59:59Z": 0, "2026-05-12T10:00:00+10:00": 1, "2026-05-18T23:55:00Z": 1, "2026-05-19T10:00:00+10:00": 0, "2026-05-14": 0}
+    assert len(_totals(spark, *[(t, "QUARRY", "power", "1") for t in times])) == sum(times.values())
 
 
-def test_region_outside_market_fails(spark):
-    rows = _clean(spark)
-    rows[0] = rows[0][:3] + ("WEM",) + rows[0][4:]
-    assert _failed(quality.quality_gate(_contract(spark, rows))) == {"regions_in_domain"}
+GOOD = {"interval_ts": datetime(2026, 5, 14, 12), "facility_code": "HILLTOP", "facility_name": "Hilltop", "network_region": "TAS1", "fueltech_id": "hydro",
+        "capacity_registered_mw": 82.5, "lat": -42.2, "lon": 146.4, "power_mw": -3.0, "emissions_tco2e": None}
 
 
-def test_repeated_grain_fails(spark):
-    rows = _clean(spark)
-    assert _failed(quality.quality_gate(_contract(spark, rows + rows[:1]))) == {"unique_grain"}
+def _gate(spark, *changes):
+    rows = [tuple((GOOD | {"facility_code": f"S{k}"} | c)[n] for n in schemas.CONTRACT_COLUMNS) for k, c in enumerate(changes)]
+    return quality.quality_gate(spark.createDataFrame(rows, schemas.CONTRACT))
+
+
+@pytest.mark.parametrize("check, change", [
+    ("no_null_keys", {"facility_code": None}), ("unique_grain", {"facility_code": "S0"}), ("regions_in_domain", {"network_region": "WEM"}),
+    ("timestamps_in_window", {"interval_ts": datetime(2026, 5, 19)}), ("emissions_non_negative", {"emissions_tco2e": -0.1}),
+    ("coords_within_australia", {"lat": None})])
+def test_each_error_check_fails_alone(spark, check, change):
+    report = _gate(spark, {}, change)
+    assert {r.check_name for r in report.collect() if not r.passed} == {check}
+    with pytest.raises(quality.GateFailed, match=check):
+        quality.assert_gate(report)
 
 
-def test_empty_contract_reports_two_checks(spark):
-    report = quality.quality_gate(_contract(spark, [])).collect()
-    assert {r.check_name for r in report} == {"row_count_positive", "schema_columns_present"}
-    assert not any(r.gate_ok for r in report)
+def test_gate_on_good_missing_and_no_rows(spark):
+    good = _gate(spark, {}, {"network_region": None})
+    assert [(r.passed, r.gate_ok) for r in good.collect()] == [(True, True)] * 9
+    assert {(r.check_name, r.gate_ok) for r in _gate(spark).collect()} == {("row_count_positive", False), ("schema_columns_present", False)}
+    lacking = quality.quality_gate(spark.createDataFrame([tuple(GOOD.values())], schemas.CONTRACT).drop("lat"))
+    assert [r.check_name for r in lacking.collect() if not r.passed] == ["schema_columns_present"]
+    regions = [f"R{k:02}" for k in range(30)]
+    detail = next(r.detail for r in _gate(spark, *[{"network_region": r} for r in regions]).collect() if r.check_name == "regions_in_domain")
+    assert detail == ", ".join(regions)
+
+
+def test_csv_keeps_every_value(spark, tmp_path):
+    rows = [(datetime(2026, 5, 14, 12, 0, 0, 123456), name, None, "", 'a "b", c\\', 1.5, None, 0.1, 1e25, 1e-12) for name in (" two\nlines ", "é", "\\")]
+    df = spark.createDataFrame(rows, schemas.CONTRACT)
+    jobs.write_csv(df, str(tmp_path / "out"))
+    assert sorted(jobs.read_csv(spark, str(tmp_path / "out"), schemas.CONTRACT).collect()) == sorted(df.collect())
+
+
+def test_file_names_past_a_thousand_batches(spark):
+    units = spark.createDataFrame([(f"F{k:05}", "operating", "NEM") for k in range(1002)], "facility_code string, status_id string, network_id string")
+    landed = spark.createDataFrame([("batch_1000__20260512_20260519.json",)], "batch_file string")
+    names = {r.file_name for r in jobs.fetch_plan(units, landed, tables.window_bounds(date(2026, 5, 12), date(2026, 5, 19), 7), 1).collect()}
+    assert len(names) == 1001 and {"batch_000__20260512_20260519.json", "batch_1001__20260512_20260519.json"} <= names
+
+
+def test_only_one_json_object_is_a_message(spark):
+    """Message texts are made up, most of them broken on purpose."""
+    good = '{"facility_code":"A","power_mw":1.5}'
+    texts = [good, f" \t\r\n{good}\n", good + " trailing", good + good, f"{good},{good}", "{'facility_code':'A'}", good[:-3], "[1]", "7", "null", ""]
+    df = spark.createDataFrame([(k, datetime(2026, 5, 14), t) for k, t in enumerate(texts)], schemas.FEED_MESSAGES)
+    assert sorted(r.arrival_seq for r in feed.quarantine(df).collect()) == list(range(2, len(texts)))
+    assert [(r.facility_code, r.power_mw) for r in feed.decode(df).collect()] == [("A", 1.5)] * 2
+
+
+def test_gaps_and_traffic(spark):
+    start, five = datetime(2026, 5, 14), timedelta(minutes=5)
+    rows = [GOOD | {"interval_ts": start + k * five, "facility_code": f, "power_mw": p} for f, k, p in
+            (("A", 0, 1.0), ("A", 1, 1.0), ("A", 4, None), ("B", 0, 2.0), ("Z", 2, 1.0))]
+    df = spark.createDataFrame([tuple(r[n] for n in schemas.CONTRACT_COLUMNS) for r in rows], schemas.CONTRACT)
+    sites = spark.createDataFrame([("A",), ("B",), ("C",)], "facility_code string")
+    utc = lambda t: t.replace(tzinfo=UTC)
+    gaps = changes.facility_gaps(df, sites, utc(start), utc(start + 6 * five)).collect()
+    assert sorted((r.facility_code, (r.gap_start - start) // five, (r.gap_end - start) // five, r.n_intervals) for r in gaps) == [
+        ("A", 2, 4, 2), ("A", 5, 6, 1), ("B", 1, 6, 5), ("C", 0, 6, 6)]
+    traffic = {(r.interval_ts - start) // five: (r.emitted, r.skipped) for r in changes.change_summary_by_region(df).collect()}
+    assert traffic == {0: (2, 0), 1: (0, 1), 2: (1, 0), 4: (1, 0)}
 
 
 def test_missing_coordinates_take_region_centroid(spark):
