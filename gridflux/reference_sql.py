@@ -71,8 +71,8 @@ typed AS (
 ),
 wide AS (
   SELECT interval_ts, facility_code,
-         CAST(sum(CAST(v AS DECIMAL(38, 18))) FILTER (WHERE m = 'power_mw') AS DOUBLE) AS power_mw,
-         CAST(sum(CAST(v AS DECIMAL(38, 18))) FILTER (WHERE m = 'emissions_tco2e') AS DOUBLE) AS emissions_tco2e
+         CAST(sum(CAST(CAST(v AS VARCHAR) AS DECIMAL(38, 18))) FILTER (WHERE m = 'power_mw') AS DOUBLE) AS power_mw,
+         CAST(sum(CAST(CAST(v AS VARCHAR) AS DECIMAL(38, 18))) FILTER (WHERE m = 'emissions_tco2e') AS DOUBLE) AS emissions_tco2e
   FROM typed
   WHERE interval_ts >= {WINDOW_START} AND interval_ts < {WINDOW_END} AND v IS NOT NULL AND m IS NOT NULL
   GROUP BY interval_ts, facility_code
