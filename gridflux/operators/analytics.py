@@ -31,12 +31,20 @@ def window_extent(fact: DataFrame) -> DataFrame:
 
 
 def facility_stats(dim: DataFrame, fact: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
-    """Per facility of the dimension, idle ones included (n_obs 0, measures NULL).
+    """Per facility of the dimension, idle ones included (n_obs 0, measures NULL)."""
+    return facility_activity(dim, fact, cfg).drop("first_interval", "last_interval")
+
+
+def facility_activity(dim: DataFrame, fact: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
+    """The facility statistics with each facility's first and last interval.
 
     The fact is aggregated first (partial aggregation map-side), then the
-    facility-sized result is joined to the dimension.
+    facility-sized result is joined to the dimension. Grid-wide figures are
+    derived from this small table, so they too read the fact once.
     """
     per = fact.groupBy("facility_id").agg(
+        F.min("interval_ts").alias("first_interval"),
+        F.max("interval_ts").alias("last_interval"),
         F.count(F.lit(1)).alias("n_obs"),
         F.avg("power_mw").alias("avg_power_mw"),
         F.max("power_mw").alias("peak_power_mw"),
@@ -51,15 +59,19 @@ def facility_stats(dim: DataFrame, fact: DataFrame, cfg: GridConfig = DEFAULT) -
         F.coalesce(F.col("n_obs"), F.lit(0)).cast("long").alias("n_obs"),
         "avg_power_mw", "peak_power_mw", "energy_mwh", "emissions_tco2e",
         X.safe_ratio("emissions_tco2e", "energy_mwh").alias("intensity"),
+        "first_interval", "last_interval",
     )
 
 
-def capacity_factor(stats: DataFrame, extent: DataFrame) -> DataFrame:
-    """energy / (capacity x window hours); NULL unless capacity > 0 and energy known."""
-    # `extent` is one row: its hours enter as a scalar subquery, evaluated once.
-    hours = extent.select("hours").scalar()
+def capacity_factor(activity: DataFrame) -> DataFrame:
+    """energy / (capacity x hours between the grid's first and last interval, at least 1);
+    NULL unless capacity > 0 and energy known."""
+    # One row per facility: the grid's extent is a window over this catalogue-sized table.
+    every = Window.partitionBy()
+    micros = F.unix_micros(F.max("last_interval").over(every)) - F.unix_micros(F.min("first_interval").over(every))
+    hours = F.greatest(micros / F.lit(3.6e9), F.lit(1.0))
     cap = F.col("capacity_registered_mw")
-    return stats.select(
+    return activity.select(
         "facility_code", "capacity_registered_mw", "energy_mwh",
         F.when(cap > 0, F.col("energy_mwh") / (cap * hours)).alias("capacity_factor"),
     )
@@ -76,31 +88,21 @@ def _share(part: Column, total: Column) -> Column:
     return F.when(total == 0, F.lit(0.0)).otherwise(part / total)
 
 
-def grid_kpis(region: DataFrame, mix: DataFrame, stats: DataFrame) -> DataFrame:
-    """One row of headline measures, from the region mart, the group mix and the facility stats.
+def grid_kpis(stats: DataFrame) -> DataFrame:
+    """One row of headline measures, summed from the facility statistics.
 
-    The three inputs are already aggregated (regions, groups, facilities), so
-    they are tagged, unioned and reduced in one small aggregation.
+    A region counts once one of its facilities has an observation.
     """
-    g = F.col("fuel_group")
-    r = region.select(
-        F.lit("r").alias("src"), F.col("energy_mwh").alias("e"), F.col("emissions_tco2e").alias("m"),
-        F.lit(None).cast("string").alias("fuel_group"), F.lit(None).cast("long").alias("n_obs"),
-    )
-    m = mix.select(F.lit("g").alias("src"), F.col("energy_mwh").alias("e"), F.lit(None).cast("double").alias("m"),
-                   "fuel_group", F.lit(None).cast("long").alias("n_obs"))
-    s = stats.select(F.lit("s").alias("src"), F.lit(None).cast("double").alias("e"),
-                     F.lit(None).cast("double").alias("m"), F.lit(None).cast("string").alias("fuel_group"), "n_obs")
-    src = F.col("src")
-    agg = r.unionByName(m).unionByName(s).agg(
-        F.sum(F.when(src == "r", F.col("e"))).alias("total_energy_mwh"),
-        F.sum(F.when(src == "r", F.col("m"))).alias("total_emissions_tco2e"),
-        F.sum(F.when((src == "g") & g.isin(*RENEWABLE_GROUPS), F.col("e"))).alias("_ren"),
-        F.sum(F.when((src == "g") & g.isin(*FOSSIL_GROUPS), F.col("e"))).alias("_fos"),
-        F.count_if(src == "r").alias("n_regions"),
-        F.count_if(src == "s").alias("n_facilities"),
-        F.count_if((src == "s") & (F.col("n_obs") > 0)).alias("n_generating"),
-        F.count_if((src == "s") & (F.col("n_obs") == 0)).alias("n_idle"),
+    g, energy, active = F.col("fuel_group"), F.col("energy_mwh"), F.col("n_obs") > 0
+    agg = stats.agg(
+        F.sum(energy).alias("total_energy_mwh"),
+        F.sum("emissions_tco2e").alias("total_emissions_tco2e"),
+        F.sum(F.when(g.isin(*RENEWABLE_GROUPS), energy)).alias("_ren"),
+        F.sum(F.when(g.isin(*FOSSIL_GROUPS), energy)).alias("_fos"),
+        F.count_distinct(F.when(active, F.struct("network_region", "state"))).alias("n_regions"),
+        F.count(F.lit(1)).alias("n_facilities"),
+        F.count_if(active).alias("n_generating"),
+        F.count_if(~active).alias("n_idle"),
     )
     e = F.col("total_energy_mwh")
     return agg.select(
@@ -112,23 +114,26 @@ def grid_kpis(region: DataFrame, mix: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def mix_summary(mix: DataFrame, kpis: DataFrame) -> DataFrame:
+def mix_summary(stats: DataFrame) -> DataFrame:
     """Group rows (present groups but Other) plus Renewables and Fossils subtotals,
     with GWh, kt and percent shares of the grid totals."""
-    groups = mix.where(F.col("fuel_group").isin(*MIX_GROUP_ORDER)).select(
-        F.col("fuel_group").alias("label"), F.lit("group").alias("row_kind"), "energy_mwh", "emissions_tco2e"
-    )
+    mix = stats.where("n_obs > 0").groupBy("fuel_group").agg(
+        F.sum("energy_mwh").alias("energy_mwh"), F.sum("emissions_tco2e").alias("emissions_tco2e"))
+    row = lambda label, kind, energy, emissions: F.struct(
+        label.alias("label"), F.lit(kind).alias("row_kind"), energy.alias("energy_mwh"), emissions.alias("emissions_tco2e"))
+    group = F.when(F.col("fuel_group").isin(*MIX_GROUP_ORDER),
+                   row(F.col("fuel_group"), "group", F.col("energy_mwh"), F.col("emissions_tco2e")))
     klass = (F.when(F.col("fuel_group").isin(*RENEWABLE_GROUPS), "Renewables")
              .when(F.col("fuel_group").isin(*FOSSIL_GROUPS), "Fossils"))
     # Both subtotals stand even where no group belongs to them.
-    total = lambda label, c: F.coalesce(F.sum(F.when(klass == label, F.col(c))), F.lit(0.0)).alias(c)
-    subtotals = mix.agg(F.array(*[
-        F.struct(F.lit(label).alias("label"), F.lit("subtotal").alias("row_kind"), total(label, "energy_mwh"), total(label, "emissions_tco2e"))
-        for label in ("Renewables", "Fossils")]).alias("rows")).select(F.inline("rows"))
-    # The grid totals are one row; they enter as scalar subqueries.
-    e_tot = kpis.select("total_energy_mwh").scalar()
-    m_tot = kpis.select("total_emissions_tco2e").scalar()
-    rows = groups.unionByName(subtotals)
+    total = lambda label, c: F.coalesce(F.sum(F.when(klass == label, F.col(c))), F.lit(0.0))
+    # There are at most nine groups, so all rows of the answer fit one array.
+    rows = mix.agg(
+        F.sum("energy_mwh").alias("e_tot"), F.sum("emissions_tco2e").alias("m_tot"), F.collect_list(group).alias("groups"),
+        F.array(*[row(F.lit(label), "subtotal", total(label, "energy_mwh"), total(label, "emissions_tco2e"))
+                  for label in ("Renewables", "Fossils")]).alias("subtotals"),
+    ).select("e_tot", "m_tot", F.inline(F.concat("groups", "subtotals")))
+    e_tot, m_tot = F.col("e_tot"), F.col("m_tot")
     return rows.select(
         "label", "row_kind",
         (F.col("energy_mwh") / 1000.0).alias("energy_gwh"),
@@ -143,12 +148,14 @@ def _zero_filled(cells: DataFrame, key: str, value: str) -> DataFrame:
     """(key, fuel_group, value) for every key present x every group present, 0 for gaps.
 
     The cells are pivoted over the fixed group vocabulary (one row per key),
-    unpivoted back, and kept only for groups that occur anywhere.
+    unpivoted back, and kept only for groups that occur anywhere. Presence is
+    read off the pivoted cells themselves, so the fact is aggregated once.
     """
-    wide = cells.groupBy(key).pivot("fuel_group", list(ALL_GROUPS)).agg(F.first(value))
+    known = cells.withColumn(value, F.coalesce(F.col(value), F.lit(0.0)))
+    wide = known.groupBy(key).pivot("fuel_group", list(ALL_GROUPS)).agg(F.first(value))
     long = wide.unpivot([key], list(ALL_GROUPS), "fuel_group", value)
-    present = cells.select("fuel_group").distinct()
-    return long.join(F.broadcast(present), "fuel_group", "left_semi").select(
+    present = F.count(value).over(Window.partitionBy("fuel_group")) > 0
+    return long.withColumn("_present", present).where("_present").select(
         key, "fuel_group", F.coalesce(F.col(value), F.lit(0.0)).alias(value)
     )
 
@@ -258,11 +265,10 @@ def top_facilities(stats: DataFrame, metric: str = "energy_mwh", k: int = 15) ->
 def top_share(stats: DataFrame, metric: str = "energy_mwh", k: int = 5) -> DataFrame:
     """Percent of the signed all-facility total held by the k largest values."""
     v = F.col(metric)
-    vals = stats.where(v.isNotNull()).select(v.alias("v"))
-    top = vals.orderBy(F.col("v").desc()).limit(k).select(F.lit(True).alias("top"), "v")
-    both = top.unionByName(vals.select(F.lit(False).alias("top"), "v"))
-    agg = both.agg(F.sum(F.when(F.col("top"), F.col("v"))).alias("t"),
-                   F.sum(F.when(~F.col("top"), F.col("v"))).alias("a"))
+    # A rank over one row per facility, bounded by the catalogue.
+    place = F.row_number().over(Window.orderBy(v.desc()))
+    ranked = stats.where(v.isNotNull()).select(v.alias("v"), place.alias("place"))
+    agg = ranked.agg(F.sum(F.when(F.col("place") <= k, F.col("v"))).alias("t"), F.sum("v").alias("a"))
     return agg.select(
         F.lit(metric).alias("metric"), F.lit(k).cast("int").alias("k"),
         F.when(F.col("a") != 0, F.col("t") / F.col("a") * 100.0).alias("share_pct"),
@@ -317,11 +323,14 @@ def selection_totals(selection: DataFrame) -> DataFrame:
     )
 
 
-def facility_series(fact: DataFrame, codes: DataFrame) -> DataFrame:
+def facility_series(fact: DataFrame, code: str | DataFrame) -> DataFrame:
     """One facility's local-time series with its mean power, total emissions and
-    whether it emitted at all. `codes` holds the facility code (one row); the
-    filter reaches the fact through a broadcast semi join."""
-    rows = fact.join(F.broadcast(codes.select("facility_code")), "facility_code", "left_semi")
+    whether it emitted at all. `code` is the facility's code, which filters the
+    fact directly, or one row that holds it, which is broadcast."""
+    if isinstance(code, str):
+        rows = fact.where(F.col("facility_code") == code)
+    else:
+        rows = fact.join(F.broadcast(code.select("facility_code")), "facility_code", "left_semi")
     every = Window.partitionBy("facility_code")
     return rows.select(
         "interval_local", "power_mw", "emissions_tco2e",

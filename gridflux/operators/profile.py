@@ -78,13 +78,14 @@ def approx_metric_quartiles(contract: DataFrame, accuracy: int = 10000) -> DataF
 
 def facility_counts(contract: DataFrame, top_fuels: int = 15) -> DataFrame:
     """Distinct facilities and rows per region, and for the most common fuels."""
-    def per(dim: str) -> DataFrame:
-        return contract.where(F.col(dim).isNotNull()).groupBy(F.col(dim).alias("value")).agg(
-            F.count_distinct("facility_code").alias("n_facilities"), F.count(F.lit(1)).alias("n_rows")
-        ).select(F.lit(dim).alias("dimension"), "value", "n_facilities", "n_rows")
-
-    fuels = per("fueltech_id").orderBy(F.col("n_facilities").desc(), "value").limit(top_fuels)
-    return per("network_region").unionByName(fuels)
+    dims = ["network_region", "fueltech_id"]
+    # Rows are counted per facility first, so that the doubled table is small.
+    per = contract.groupBy("facility_code", *dims).agg(F.count(F.lit(1)).alias("n"))
+    counts = per.unpivot(["facility_code", "n"], dims, "dimension", "value").where("value is not null").groupBy(
+        "dimension", "value").agg(F.count_distinct("facility_code").alias("n_facilities"), F.sum("n").alias("n_rows"))
+    place = F.row_number().over(Window.partitionBy("dimension").orderBy(F.col("n_facilities").desc(), "value"))
+    return counts.withColumn("_place", place).where(
+        (F.col("dimension") == "network_region") | (F.col("_place") <= top_fuels)).drop("_place")
 
 
 def metric_histogram(contract: DataFrame, bins: int = 60) -> DataFrame:

@@ -18,10 +18,6 @@ def _stats(g: Grid) -> DataFrame:
     return A.facility_stats(g.dim, g.fact, g.cfg)
 
 
-def _kpis(g: Grid) -> DataFrame:
-    return A.grid_kpis(marts.region_intensity(g.fact), A.fuel_group_mix(g.fact), _stats(g))
-
-
 def window_extent(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
     return A.window_extent(Grid(spark, folder, cfg).fact)
 
@@ -32,7 +28,7 @@ def facility_stats(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT)
 
 def capacity_factor(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
     g = Grid(spark, folder, cfg)
-    return A.capacity_factor(_stats(g), A.window_extent(g.fact))
+    return A.capacity_factor(A.facility_activity(g.dim, g.fact, g.cfg))
 
 
 def fuel_group_mix(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
@@ -40,12 +36,11 @@ def fuel_group_mix(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT)
 
 
 def grid_kpis(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
-    return _kpis(Grid(spark, folder, cfg))
+    return A.grid_kpis(_stats(Grid(spark, folder, cfg)))
 
 
 def mix_summary(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
-    g = Grid(spark, folder, cfg)
-    return A.mix_summary(A.fuel_group_mix(g.fact), _kpis(g))
+    return A.mix_summary(_stats(Grid(spark, folder, cfg)))
 
 
 def hourly_generation(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
@@ -104,11 +99,7 @@ def selection_totals(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT
 def facility_series(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT, code: str | None = None) -> DataFrame:
     """One facility's series; by default the largest facility by energy."""
     g = Grid(spark, folder, cfg)
-    if code is None:
-        codes = A.top_facilities(_stats(g), "energy_mwh", 1).select("facility_code")
-    else:
-        codes = spark.createDataFrame([(code,)], "facility_code string")
-    return A.facility_series(g.fact, codes)
+    return A.facility_series(g.fact, A.top_facilities(_stats(g), "energy_mwh", 1) if code is None else code)
 
 
 def census_stations(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT, states=(), fuels=()) -> DataFrame:
