@@ -18,6 +18,8 @@ from gridflux.llm.words import pieces, text_bytes
 
 #: Text of whole documents that is worked on at a time.
 CHUNK_BYTES = 8_000_000
+#: Anchors whose surroundings are looked up at a time.
+ANCHORS = 20_000
 LAST = np.iinfo(np.int64).max
 
 
@@ -167,10 +169,12 @@ def _ask_surroundings(groups: int, window: int):
 def surroundings(data: np.ndarray, at: np.ndarray, begin: np.ndarray, end: np.ndarray, window: int) -> np.ndarray:
     """The bytes of every window that could hold each anchor, then how many of them its text has before and from the anchor on."""
     before = window - GRAM
-    place = at[:, None] + np.arange(-before, window)
-    inside = (place >= begin[:, None]) & (place < end[:, None])
     out = np.zeros((len(at), before + window + 2), np.uint8)
-    out[:, :-2] = np.where(inside, data[np.clip(place, 0, max(len(data) - 1, 0))], 0)
+    for k in range(0, len(at), ANCHORS):  # the places take eight times the room of their bytes
+        some = slice(k, k + ANCHORS)
+        place = at[some, None] + np.arange(-before, window)
+        inside = (place >= begin[some, None]) & (place < end[some, None])
+        out[some, :-2] = np.where(inside, data[np.clip(place, 0, len(data) - 1)], 0)
     out[:, -2], out[:, -1] = np.minimum(at - begin, before), np.minimum(end - at, window)
     return out
 
@@ -225,6 +229,17 @@ def smallest_holder(windows: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return least
 
 
+def covered(begin: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` places lie in one of the ranges from `begin` to before `end`."""
+    order = np.argsort(begin)
+    begin, reach = begin[order], np.maximum.accumulate(end[order])
+    apart = begin[1:] > reach[:-1]
+    change = np.zeros(size + 1, np.int8)
+    change[begin[np.append(True, apart)] if len(begin) else begin] = 1
+    change[reach[np.append(apart, True)] if len(begin) else begin] = -1
+    return np.cumsum(change[:-1], dtype=np.int8).view(bool)
+
+
 def _cut(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -236,13 +251,12 @@ def _cut(window: int):
             begin = np.where(later, np.maximum(at - (window - GRAM), starts[text]), at - reply[:, 1])
             end = np.where(later, np.minimum(at + window, starts[text + 1]), at - reply[:, 0] + window)
             hit = (later > 0) | (reply[:, 0] != 255)
-            change = np.bincount(begin[hit], minlength=len(data) + 1) - np.bincount(end[hit], minlength=len(data) + 1)
-            gone = np.cumsum(change)[:-1] > 0
+            gone = covered(begin[hit], end[hit], len(data))
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
             edges = starts[:-1][starts[:-1] < len(data)]
             opens[edges] = gone[edges]
-            count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[starts])
+            count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int32)], dtype=np.int32)[starts]).astype(np.int64)
             kept = np.split(data[~gone], np.cumsum(count(~gone))[:-1])
             yield pa.RecordBatch.from_pydict({
                 "id": pa.array(ids, mask=ids == LAST), "n_bytes": np.diff(starts), "n_removed": count(gone), "n_spans": count(opens),
