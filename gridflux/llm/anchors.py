@@ -33,7 +33,7 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return mix(total) | np.uint64(1)
 
 
-def anchors(data: np.ndarray, starts: np.ndarray, window: int, block: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, starts: np.ndarray, window: int, block: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
     """Positions of anchors and their hashes, for texts that begin at `starts` (the last entry ends the last text).
 
     Every stretch of `window` bytes inside one text holds an anchor, and which of

@@ -45,7 +45,7 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     spark = docs.sparkSession
     scratch = Scratch(spark, "repeats")
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (2 * CHUNK_BYTES))
+    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // CHUNK_BYTES)
     chunks = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).mapInArrow(
         _chunk, "chunk bigint, ids array<bigint>, ends array<bigint>, data binary")
     # Buckets let each later join meet the text where it lies, without a shuffle of it.
@@ -151,9 +151,7 @@ def _ask_surroundings(groups: int, window: int):
             kept = np.flatnonzero((shared | (first < last))[chunk.name])
             at, text, group = chunk.at[kept], chunk.text[kept], chunk.group[kept].astype(np.int64)
             around = surroundings(chunk.data, at, chunk.starts[text], chunk.starts[text + 1], window)
-            order = np.lexsort((chunk.ids[text], *_digits(around).T[::-1], group))
-            new = np.ones(len(order), bool)
-            new[1:] = (around[order[1:]] != around[order[:-1]]).any(axis=1)
+            order, new = _equal_rows(around, chunk.ids[text], group)
             entry = np.empty(len(order), np.int64)
             entry[order] = np.cumsum(new) - 1
             heads = order[new]
@@ -186,9 +184,7 @@ def _answer_surroundings(window: int):
         ids = unpack("ids", np.int64)
         sizes, ids = [len(i) for i in ids], np.concatenate(ids)
         around = np.concatenate(unpack("asked", np.uint8)).reshape(len(ids), -1)
-        order = np.lexsort((ids, *_digits(around).T[::-1]))
-        new = np.ones(len(order), bool)
-        new[1:] = (around[order[1:]] != around[order[:-1]]).any(axis=1)
+        order, new = _equal_rows(around, ids)
         heads, of = order[new], np.empty(len(order), np.int64)
         of[order] = np.cumsum(new) - 1
         own = np.full((len(heads), 2), 255, np.uint8)  # of each surrounding where its smallest id has it
@@ -209,7 +205,18 @@ def _digits(rows: np.ndarray) -> np.ndarray:
     """Eight bytes at a time as numbers in the order of the bytes."""
     wide = np.zeros((len(rows), -(-rows.shape[1] // 8) * 8), np.uint8)
     wide[:, :rows.shape[1]] = rows
-    return wide.view(">u8").astype(np.uint64)
+    return wide.view(np.uint64).byteswap(inplace=True)
+
+
+def _equal_rows(rows: np.ndarray, ids: np.ndarray, *before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order with equal rows side by side, smallest id first, and where in it each different row begins."""
+    digits = _digits(rows).T
+    order = np.lexsort((ids, *digits[::-1], *before))
+    new = np.arange(len(order)) == 0
+    for digit in digits:
+        digit = digit[order]
+        new[1:] |= digit[1:] != digit[:-1]
+    return order, new
 
 
 def smallest_holder(windows: np.ndarray, ids: np.ndarray) -> np.ndarray:
