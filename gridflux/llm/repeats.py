@@ -17,7 +17,7 @@ from gridflux.llm.store import Scratch
 from gridflux.llm.words import pieces, text_bytes
 
 #: Text of whole documents that is worked on at a time.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 #: Anchors whose surroundings are looked up at a time.
 ANCHORS = 20_000
 LAST = np.iinfo(np.int64).max
@@ -45,7 +45,7 @@ def remove_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     spark = docs.sparkSession
     scratch = Scratch(spark, "repeats")
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // CHUNK_BYTES)
+    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (2 * CHUNK_BYTES))
     chunks = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text")).mapInArrow(
         _chunk, "chunk bigint, ids array<bigint>, ends array<bigint>, data binary")
     # Buckets let each later join meet the text where it lies, without a shuffle of it.
