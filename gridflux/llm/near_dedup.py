@@ -19,6 +19,10 @@ BINS = 256
 MISS = 1e-5
 #: Other bands that one later pass joins to each band to form finer buckets.
 PARTNERS = 8
+#: Most sets, and shingles in them, of a part that is compared as a whole with another.
+PART_SETS, PART_SHINGLES = 1_000, 1_000_000
+#: Shingles whose shared occurrences are counted by one matrix product.
+WIDTH = 4096
 
 
 def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
@@ -37,8 +41,9 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     are confirmed on the full sets. A star can miss a link between two of its
     outer members. So the members of buckets that still hold several groups meet
     again in finer buckets, named by two bands and with other centres, until a
-    pass finds no further link. Pairs thus grow with the rows of buckets and never
-    with the square of a group.
+    pass finds no further link. Whatever is then still apart within a bucket is
+    compared in full, each set with all those of other groups, so no link between
+    sets that share a bucket is missed.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -79,10 +84,8 @@ def _linked(sets: DataFrame, shingles: DataFrame, buckets: DataFrame, percent: i
     pairs = buckets.where((F.col("hub") != F.col("id")) & near).select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     tested = scratch.save(_confirm(pairs, shingles, percent), "tested-0")
     roots = connected_components(tested.where("linked"), scratch, "roots-0")
-    whole = Window.partitionBy("bucket")
-    split = (buckets.select("bucket", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-             .select("id", F.min("root").over(whole).alias("low"), F.max("root").over(whole).alias("high")).where("low < high"))
-    split = scratch.save(sets.select(F.col("first").alias("id"), "n", "bands").join(split.select("id").distinct(), "id", "left_semi"), "split")
+    split = _split(buckets, roots).select("id").distinct()
+    split = scratch.save(sets.select(F.col("first").alias("id"), "n", "bands").join(split, "id", "left_semi"), "split")
     bands = len(split.select("bands").first()[0]) if not split.isEmpty() else 0
     for turn in range(1, bands, PARTNERS):
         partners = F.array(*map(F.lit, range(turn, min(turn + PARTNERS, bands))))
@@ -98,7 +101,47 @@ def _linked(sets: DataFrame, shingles: DataFrame, buckets: DataFrame, percent: i
             break
         tested = tested.union(new)
         roots = connected_components(roots.toDF("a", "b").union(new.where("linked").select("a", "b")), scratch, f"roots-{turn}")
-    return roots
+    rest = scratch.save(_split(buckets, roots), "rest")
+    if rest.isEmpty():
+        return roots
+    links = scratch.save(_between_groups(rest, shingles, percent, scratch), "between-groups")
+    return connected_components(roots.toDF("a", "b").union(links), scratch, "roots-last")
+
+
+def _split(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """(id, n, root, low) of the members of buckets that hold several groups, `low` being the bucket's smallest root."""
+    whole = Window.partitionBy("bucket")
+    grouped = buckets.select("bucket", "id", "n").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    return (grouped.select("id", "n", "root", F.min("root").over(whole).alias("low"), F.max("root").over(whole).alias("high"))
+            .where("low < high").drop("high").distinct())
+
+
+def _between_groups(split: DataFrame, shingles: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """(a, b) for all groups a and b of which members are linked, by comparing all sets whose groups are joined by buckets.
+
+    Groups that buckets join, directly or through others, form a cluster. Of each
+    link in it, one end at least lies outside its largest group. So the others are
+    dealt into parts, and each part meets every part of the cluster, itself and
+    those of the largest group included. Any pair of parts is a task of its own.
+    """
+    clusters = connected_components(split.select(F.col("low").alias("a"), F.col("root").alias("b")), scratch, "clusters")
+    members = split.select("id", "n", "root").distinct()
+    groups = members.groupBy("root").agg(F.count("*").alias("sets"), F.sum("n").alias("n"))
+    groups = groups.join(clusters.toDF("root", "cluster"), "root", "left").withColumn("cluster", F.coalesce("cluster", "root"))
+    largest = F.max(F.struct("sets", "n", "root"))
+    totals = groups.groupBy("cluster").agg(largest.alias("main"), F.sum("sets").alias("sets"), F.sum("n").alias("n"))
+    parts = lambda sets, n: F.ceil(F.greatest(sets / PART_SETS, n / PART_SHINGLES)).cast("int")
+    totals = totals.select("cluster", F.col("main.root").alias("main"), parts(F.col("main.sets"), F.col("main.n")).alias("main_parts"),
+                           parts(F.col("sets") - F.col("main.sets"), F.col("n") - F.col("main.n")).alias("parts"))
+    dealt = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    members = members.join(groups.select("root", "cluster").join(totals, "cluster"), "root").select(
+        "id", "root", "cluster", "parts", (F.col("parts") + F.col("main_parts")).alias("all_parts"),
+        F.when(F.col("root") == F.col("main"), F.col("parts") + dealt("main_parts")).otherwise(dealt("parts")).alias("part"))
+    other = F.explode(F.sequence(F.lit(0), F.col("all_parts") - 1)).alias("other")
+    tasks = members.join(shingles, "id").select("root", "cluster", "parts", "part", "shingles", other).where(F.least("part", "other") < F.col("parts"))
+    tasks = tasks.select("root", "cluster", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "shingles")
+    id_type = split.schema["id"].dataType.simpleString()
+    return tasks.groupBy("cluster", "low", "high").applyInArrow(_comparer(percent), f"a {id_type}, b {id_type}").distinct()
 
 
 def _confirm(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -108,6 +151,39 @@ def _confirm(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", linked.alias("linked"))
 
 
+def _comparer(percent: int):
+    def compare(task: pa.Table) -> pa.Table:
+        """The groups of all linked sets, one from each of the task's two parts."""
+        part = task.column("part").to_numpy()
+        left, right = (np.flatnonzero(part == task.column(c)[0].as_py()) for c in ("low", "high"))
+        lists = task.column("shingles").combine_chunks()
+        sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        common = _common(lists.flatten().to_numpy(), sizes, left, right)
+        roots = task.column("root").combine_chunks().dictionary_encode()
+        root = roots.indices.to_numpy()
+        linked = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+        a, b = np.nonzero(linked & (root[left][:, None] != root[right]))
+        a, b = np.unique([root[left[a]], root[right[b]]], axis=1)
+        return pa.table({"a": roots.dictionary.take(pa.array(a)), "b": roots.dictionary.take(pa.array(b))})
+    return compare
+
+
+def _common(shingles: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set of `left` shares with each of `right`; `shingles` holds all sets one after another."""
+    _, code, count = np.unique(shingles, return_inverse=True, return_counts=True)
+    repeated = count > 1
+    row, code = np.repeat(np.arange(len(sizes)), sizes)[repeated[code]], (np.cumsum(repeated) - 1)[code[repeated[code]]]
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    common = np.zeros((len(left), len(right)), np.int64)
+    for at in range(0, int(repeated.sum()), WIDTH):
+        here = slice(*np.searchsorted(code, [at, at + WIDTH]))
+        held = np.zeros((len(sizes), WIDTH), np.float32)
+        held[row[here], code[here] - at] = 1
+        common += (held[left] @ held[right].T).astype(np.int64)
+    return common
+
+
 def _signer(size: int, rows: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

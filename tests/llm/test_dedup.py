@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from gridflux.llm import near_dedup
 from gridflux.llm.components import connected_components
 from gridflux.llm.exact_dedup import exact_duplicates
 from gridflux.llm.near_dedup import near_duplicates
@@ -63,6 +64,16 @@ def test_near_duplicates_match_all_pairs(docs):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("part_sets", [1, 1000])
+def test_links_between_outer_members_of_a_bucket(spark, rows, monkeypatch, part_sets):
+    monkeypatch.setattr(near_dedup, "PART_SETS", part_sets)
+    sets = {1: range(10), 2: range(10, 20), 3: [*range(10, 19), 20], 4: range(30, 40)}
+    signed = spark.createDataFrame([(i, 10, [7]) for i in sets], "first bigint, n bigint, bands array<bigint>")
+    buckets = spark.createDataFrame([(i, 10, 7, 1, 10) for i in sets], "id bigint, n bigint, bucket bigint, hub bigint, hub_n bigint")
+    shingles = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id bigint, shingles array<bigint>")
+    assert rows(near_dedup._linked(signed, shingles, buckets, 80, Scratch(spark, "test"))) == [(3, 2)]
+
+
 def test_near_duplicates_of_odd_rows(docs, rows):
     df = docs((1, None), (2, ""), (3, " \n"), (None, "a b c"), (4, "a b c"), (4, "a b c"), (9, "a b c"))
     assert rows(near_duplicates(df)) == sorted([
