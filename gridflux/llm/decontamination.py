@@ -16,7 +16,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, id_column: str = "doc_id",
                item_column: str = "item_id", item_text_column: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Windows of documents that hold a benchmark item, whole or nearly so.
 
-    A window has as many words as the item. It holds the item if their word
+    A window has as many words as the item, or is the whole text where that has
+    fewer. It holds the item if their word
     shingles, each weighted by its number of occurrences, overlap by at least
     `percent` of their union. Returns one row per document id, item and window:
     the ids, `first_word` (from 0), `n_words`, `distance` of the fingerprints and
@@ -40,20 +41,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, id_column: str = "doc_id",
     grams = docs.select("doc", F.posexplode(shingled(F.col("text"))).alias("at", "gram"))
     starts = grams.join(aligned, "gram").select("doc", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "size").distinct()
     starts = scratch.save(starts.groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("starts")), "starts")
-    cut = lambda grams: F.transform("starts", lambda s: F.struct(s.start.alias("start"), F.slice(grams, s.start + 1, s.size).alias("grams")))
+    last = lambda grams, s: F.greatest(F.least(s.start, F.size(grams) - s.size), F.lit(0))  # a later start would cut the window short
+    cut = lambda grams: F.transform("starts", lambda s: F.struct(
+        last(grams, s).alias("start"), s.size.alias("size"), F.slice(grams, last(grams, s) + 1, s.size).alias("grams")))
     windows = docs.join(starts, "doc").select("doc", F.explode(_with(shingled(F.col("text")), cut)).alias("w")).select("doc", "w.*")
+    windows = windows.where(100 * F.size("grams") >= percent * F.col("size"))  # else too short to hold the item
     windows = scratch.save(windows.distinct().withColumn("print", _simhash(F.col("grams"))), "windows")
     blocks = lambda df, name: df.select("*", F.posexplode(F.array(*_blocks(F.col(name)))).alias("block", "bits"))
-    pairs = blocks(windows.select("doc", "start", F.size("grams").alias("size"), "print"), "print").join(
+    pairs = blocks(windows.select("doc", "start", "size", "print"), "print").join(
         blocks(items.select("item", F.size("item_grams").alias("size"), "item_print"), "item_print"), ["size", "block", "bits"])
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
     pairs = pairs.where(distance <= RADIUS).select("doc", "start", "size", "item", distance.alias("distance")).distinct()
-    both = pairs.join(windows.select("doc", "start", F.size("grams").alias("size"), "grams"), ["doc", "start", "size"]).join(items, "item")
+    both = pairs.join(windows.select("doc", "start", "size", "grams"), ["doc", "start", "size"]).join(items, "item")
     common = F.aggregate(F.array_distinct("item_grams"), F.lit(0), lambda total, g: total + F.least(_count("grams", g), _count("item_grams", g)))
-    return (both.select("*", common.alias("common")).where(100 * F.col("common") >= percent * (2 * F.col("size") - F.col("common")))
+    union = F.size("grams") + F.col("size") - F.col("common")
+    return (both.select("*", common.alias("common")).where(100 * F.col("common") >= percent * union)
             .select(F.col("doc").alias(id_column), F.col("item").alias(item_column), F.col("start").alias("first_word"),
-                    (F.col("size") + shingle_words - 1).alias("n_words"), "distance",
-                    (F.col("common") / (2 * F.col("size") - F.col("common"))).alias("similarity")))
+                    (F.size("grams") + shingle_words - 1).alias("n_words"), "distance", (F.col("common") / union).alias("similarity")))
 
 
 def _with(value: Column, use) -> Column:

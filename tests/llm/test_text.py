@@ -139,6 +139,13 @@ def test_leaks(spark, docs, rows):
     assert find_leaks(docs(), items).count() == find_leaks(df, items.where("false")).count() == 0
 
 
+def test_leaks_at_the_end_of_a_text(spark, docs, rows):
+    words = [f"w{k}" for k in range(30)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string")
+    df = docs((1, " ".join(["one", "two", "three", *words[:28]])), (2, " ".join(words[1:])), (3, " ".join(words[:20])))
+    assert rows(find_leaks(df, items), "doc_id", "first_word", "n_words", "similarity") == [(1, 1, 30, 24 / 28), (2, 0, 29, 25 / 26)]
+
+
 def test_audit_finds_damage(spark, rows):
     pages = spark.createDataFrame([(k, f"http://a/{k}", "x" * (k * 37 % 5000)) for k in range(400)] + [(None, None, None)], "page_id bigint, url string, html string")
     records = warc_records(pages, pages_per_archive=150).cache()
