@@ -14,12 +14,10 @@ KINDS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: A word with a digit in it, which may be an identifier of a kind not listed.
-CANDIDATE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-#: A known identifier as one word: what the first patterns are learned from.
-SEED = r"@[A-Za-z0-9-]+\.[A-Za-z]|^\+[0-9]|^[0-9]+(\.[0-9]+){3}\W*$|^([0-9][ -]?){12,19}\W*$"
-#: Different identifiers that a context must precede, and the share of its occurrences that must precede one.
-SUPPORT, CONFIDENCE, ROUNDS = 5, 0.8, 2
+#: A word with a digit or an @ in it: every span of the kinds above begins in one, and those with digits may be identifiers of a kind not listed.
+CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: Different identifiers that a context must precede, and their least share where ordinary words follow it too.
+SUPPORT, CONFIDENCE = 5, 0.8
 
 
 def find_personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -33,10 +31,12 @@ def find_personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_colum
     empty text has no spans. Rows repeating an id are reported one by one.
 
     Further identifiers (kind `identifier`) are bootstrapped from their context.
-    Known ones are the seeds. A word that precedes at least SUPPORT different
-    known identifiers, in at least CONFIDENCE of all its occurrences in the
-    corpus, becomes a pattern; the words with digits after it become known, and
-    score the patterns again.
+    The spans above are the first known ones. A word that precedes at least
+    SUPPORT different known identifiers becomes a pattern, unless ordinary words
+    follow it too often: known identifiers must be at least CONFIDENCE of both
+    together. Words with digits that are not known yet count neither way. Those
+    after a pattern become known and score the contexts again, until no further
+    pattern appears.
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
     text = F.coalesce(text_column, F.lit(""))
@@ -46,8 +46,9 @@ def find_personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_colum
     rows = rows.select("row", "id", F.explode_outer("found").alias("m")).select("row", "id", "m.*")
     rows = rows.withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far)).withColumn("start", F.col("end") - F.length("match"))
     rows = scratch.save(rows.where(F.col("rank").isNull() | (F.col("turn") == 0) | _holds()).drop("gap"), "matches")
-    words = docs.select(F.explode(F.split(text, r"\s+")).alias("context"))
-    new = _bootstrap(rows.where("kind = 'identifier'"), words, scratch)
+    followed = lambda words: F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+    words = docs.select(F.explode(followed(F.array_remove(F.split(text, r"\s+"), ""))).alias("context"))
+    new = _bootstrap(_seeded(rows), words, scratch)
     rows = rows.where("kind is null or kind <> 'identifier' or turn = 0").withColumn("good", F.coalesce(_holds() & (F.col("kind") != "identifier"), F.lit(False)))
     span = F.struct("start", "rank", "kind", "end")
     per_row = rows.groupBy("row").agg(
@@ -82,17 +83,32 @@ def _holds() -> Column:
             .when(F.col("kind") == "phone", F.length(digits).between(9, 15)).otherwise(True))
 
 
+def _seeded(rows: DataFrame) -> DataFrame:
+    """The candidates, each with the verified span that begins in it as its `seed`."""
+    is_candidate = F.col("kind") == "identifier"
+    in_row = Window.partitionBy("row").orderBy("start", F.when(is_candidate, 0).otherwise(1))
+    word = F.last(F.when(is_candidate, F.col("start")), ignorenulls=True).over(in_row)
+    rows = rows.where(F.col("match").isNotNull() & _holds()).withColumn("word", word)
+    seed = F.max(F.when(~is_candidate, F.col("match"))).over(Window.partitionBy("row", "word"))
+    return rows.withColumn("seed", seed).where(is_candidate).drop("word")
+
+
 def _bootstrap(candidates: DataFrame, words: DataFrame, scratch: Scratch) -> DataFrame:
     """Candidates that stand after a pattern, in the columns of the matches."""
-    candidates = candidates.where("context <> ''")
-    often = candidates.groupBy("context").agg(F.count_distinct("match").alias("matches")).where(F.col("matches") >= SUPPORT)
-    uses = scratch.save(words.groupBy("context").agg(F.count("*").alias("uses")).join(often, "context", "left_semi"), "contexts")
+    candidates = candidates.where("context <> ''").withColumn("name", F.coalesce("seed", "match"))
+    often = candidates.groupBy("context").agg(F.count_distinct("name").alias("names"), F.count("*").alias("n")).where(F.col("names") >= SUPPORT)
+    uses = words.groupBy("context").agg(F.count("*").alias("uses")).join(often, "context")
+    uses = scratch.save(uses.select("context", (F.col("uses") - F.col("n")).alias("ordinary")), "contexts")
     candidates = scratch.save(candidates.join(uses, "context"), "candidates")
-    known = candidates.where(F.col("match").rlike(SEED)).select("match").distinct()
-    for turn in range(ROUNDS):
-        scores = candidates.join(known, "match", "left_semi").groupBy("context", "uses").agg(
-            F.count("*").alias("hits"), F.count_distinct("match").alias("matches"))
-        patterns = scratch.save(scores.where((F.col("matches") >= SUPPORT) & (F.col("hits") >= CONFIDENCE * F.col("uses"))).select("context"), f"patterns-{turn}")
+    known, before, turn = candidates.where("seed is not null").select("name").distinct(), 0, 0
+    while True:
+        scores = candidates.join(known, "name", "left_semi").groupBy("context", "ordinary").agg(
+            F.count("*").alias("hits"), F.count_distinct("name").alias("names"))
+        sure = F.col("hits") >= CONFIDENCE * (F.col("hits") + F.col("ordinary"))
+        patterns = scratch.save(scores.where((F.col("names") >= SUPPORT) & sure).select("context"), f"patterns-{turn}")
         found = candidates.join(patterns, "context", "left_semi")
-        known = known.union(found.select("match")).distinct()
-    return found.where(~F.col("match").rlike(SEED))
+        now = patterns.count()
+        if now == before:  # known identifiers only grow in number, and so do patterns
+            return found.where(F.col("seed").isNull() & F.col("match").rlike("[0-9]"))
+        known = candidates.where("seed is not null").select("name").union(found.where(F.col("match").rlike("[0-9]")).select("name")).distinct()
+        before, turn = now, turn + 1

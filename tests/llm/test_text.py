@@ -128,6 +128,18 @@ def test_personal_data(docs):
     assert find_personal_data(docs()).count() == 0
 
 
+def test_identifiers_after_mixed_and_chained_labels(docs):
+    """All addresses and numbers are made up."""
+    texts = [f"member {name}@mail.org wrote" for name in ("ann", "bob", "cleo", "dan", "eve", "finn")]
+    for label, following in (("member", "account"), ("account", "badge"), ("badge", "locker")):
+        texts += [f"{label} {following[0]}{k}-X then {following} {following[0]}{k}-X" for k in range(6)]
+    texts += ["locker Z-9 and", "see ann@mail.org and", "see 12 and"] + ["see them and"] * 9
+    found = {r.doc_id: r.spans for r in find_personal_data(docs(*enumerate(texts))).collect()}
+    assert found[6] == "identifier:7:11,identifier:25:29"
+    assert found[24] == "identifier:7:10"
+    assert found[25] == "email:4:16" and found[26] == found[27] == ""
+
+
 def test_leaks(spark, docs, rows):
     words = [f"w{k}" for k in range(30)]
     item = " ".join(words)
