@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridflux.llm.decontamination import find_leaks
 from gridflux.llm.exact_dedup import exact_duplicates
+from gridflux.llm.histogram_packing import pack_by_histogram
 from gridflux.llm.html_text import extract_text
 from gridflux.llm.near_dedup import near_duplicates
 from gridflux.llm.packing import pack_documents
@@ -46,6 +47,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary())
 
 
+def tightly_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in sequences of 2048 tokens, planned over the histogram of lengths."""
+    return pack_by_histogram(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary())
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their word pairs."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), shingle_words=2)
