@@ -14,6 +14,7 @@ from gridflux.llm.html_text import extract_text
 from gridflux.llm.near_dedup import near_duplicates
 from gridflux.llm.packing import pack_documents
 from gridflux.llm.personal_data import find_personal_data
+from gridflux.llm.phrases import find_phrases
 from gridflux.llm.quality import fit_quality, score_quality
 from gridflux.llm.repeats import remove_repeats
 from gridflux.llm.url_rules import judge_urls
@@ -85,6 +86,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 closest-knit phrases of two and three words in each language."""
+    return find_phrases(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, and where."""
     return find_leaks(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
