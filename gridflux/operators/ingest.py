@@ -181,24 +181,34 @@ def facility_readings(long: DataFrame, start, end, cfg: GridConfig = DEFAULT) ->
     )
 
 
-def facility_intervals(readings: DataFrame) -> DataFrame:
-    """Sum units to facilities and spread the metrics into columns in one aggregation.
-
-    Repeated points are added, not deduplicated. A metric absent from a cell
-    stays NULL. Values are summed as decimals and converted back once, so a
-    facility's total is the same however its readings are split across
-    partitions; change detection compares these totals exactly. The rare value
-    that the decimal type cannot hold without loss is added as a double.
+def exact_totals(readings: DataFrame) -> DataFrame:
+    """Units summed to facilities, one row per interval and facility, in a form that can be added up further.
+
+    Repeated points are added, not deduplicated. Values are summed as decimals, so
+    a total is the same however its readings are split across partitions or
+    arrive; change detection compares totals exactly. The rare value that the
+    decimal type cannot hold without loss is summed apart, as a double.
     """
     exact = F.col("value").try_cast(EXACT_SUM)
     fits = F.coalesce(exact.cast("double") == F.col("value"), F.lit(False))
+    return readings.groupBy("interval_ts", "facility_code").agg(*[
+        F.sum(F.when((F.col("metric") == metric) & held, value)).alias(f"{metric}_{part}")
+        for metric in ("power_mw", "emissions_tco2e") for part, held, value in (("exact", fits, exact), ("rest", ~fits, F.col("value")))])
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    """Exact totals of several deliveries added up."""
+    sums = [c for c in totals.columns if c.endswith(("_exact", "_rest"))]
+    return totals.groupBy("interval_ts", "facility_code").agg(*[F.sum(c).alias(c) for c in sums])
 
+
+def facility_intervals(totals: DataFrame) -> DataFrame:
+    """Power and emissions from exact totals, converted to doubles once; a metric without a reading is NULL."""
     def total(metric: str) -> F.Column:
-        of = F.col("metric") == metric
-        held, rest = F.sum(F.when(of & fits, exact)).cast("double"), F.sum(F.when(of & ~fits, F.col("value")))
+        held, rest = F.col(f"{metric}_exact").cast("double"), F.col(f"{metric}_rest")
         return F.coalesce(held + rest, held, rest).alias(metric)
 
-    return readings.groupBy("interval_ts", "facility_code").agg(total("power_mw"), total("emissions_tco2e"))
+    return totals.select("interval_ts", "facility_code", total("power_mw"), total("emissions_tco2e"))
 
 
 def contract_dimension(units: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
@@ -214,9 +224,13 @@ def consolidate(long: DataFrame, units: DataFrame, start=None, end=None, cfg: Gr
     """The facility-by-interval contract, in contract column order (unsorted)."""
     start = cfg.window_start if start is None else start
     end = cfg.window_end if end is None else end
-    wide = facility_intervals(facility_readings(long, start, end, cfg))
+    return contract_rows(exact_totals(facility_readings(long, start, end, cfg)), units, cfg)
+
+
+def contract_rows(totals: DataFrame, units: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
+    """Exact totals as contract rows, with the attributes of their facilities."""
     dim = bounded(contract_dimension(units, cfg), cfg)
-    return wide.join(dim, "facility_code", "left").select(*CONTRACT_COLUMNS)
+    return facility_intervals(totals).join(dim, "facility_code", "left").select(*CONTRACT_COLUMNS)
 
 
 def market_wide(raw: DataFrame) -> DataFrame:
