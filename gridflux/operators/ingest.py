@@ -21,6 +21,11 @@ EXACT_SUM = "decimal(28,18)"
 
 
 def catalogue_units(raw: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
+    """The units of the catalogue without their emission factors."""
+    return listed_units(raw, cfg).drop("emissions_factor_co2")
+
+
+def listed_units(raw: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
     """One row per unit of each catalogue record; records without units keep one row.
 
     The code falls back from `code` to `facility_code` (empty counts as
@@ -58,6 +63,7 @@ def catalogue_units(raw: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
         u["status_id"].alias("status_id"),
         u["capacity_registered"].alias("capacity_registered_mw"),
         u["dispatch_type"].alias("dispatch_type"),
+        u["emissions_factor_co2"].alias("emissions_factor_co2"),
     )
 
 
@@ -72,35 +78,32 @@ def _order_key() -> F.Column:
     return F.struct(F.col("record_pos"), F.coalesce(F.col("unit_pos"), F.lit(-1)))
 
 
-def unit_facility_map(units: DataFrame) -> DataFrame:
-    """unit_code -> facility_code of its first catalogue listing."""
-    return (
-        units.where(F.col("unit_code").isNotNull() & F.col("facility_code").isNotNull())
-        .groupBy("unit_code")
-        .agg(F.min_by("facility_code", _order_key()).alias("facility_code"))
-    )
+def unit_facility_map(units: DataFrame, *more: str) -> DataFrame:
+    """unit_code -> facility_code, and `more` columns, of its first catalogue listing."""
+    first = F.min_by(F.struct("facility_code", *more), _order_key()).alias("first")
+    known = units.where(F.col("unit_code").isNotNull() & F.col("facility_code").isNotNull())
+    return known.groupBy("unit_code").agg(first).select("unit_code", "first.*")
 
 
-def series_points(readings: DataFrame) -> DataFrame:
-    """Usable points of landed series: (interval_text, unit_code, metric, value_text).
-
-    The unit code falls back from the result's columns to the series name after
-    its first underscore; points without a unit, or null, short or
-    null-valued, are dropped.
-    """
+def point_unit() -> F.Column:
+    """The unit code of a series: from the result's columns, else its name after the first underscore."""
     rc = F.col("result_columns")
-    name = F.col("result_name")
-    after = F.when(F.instr(name, "_") > 0, F.expr("substr(result_name, instr(result_name, '_') + 1)"))
-    unit = F.coalesce(X.blank_to_null(rc["unit_code"]), X.blank_to_null(rc["unit"]), X.blank_to_null(after))
+    after = F.when(F.instr("result_name", "_") > 0, F.expr("substr(result_name, instr(result_name, '_') + 1)"))
+    return F.coalesce(X.blank_to_null(rc["unit_code"]), X.blank_to_null(rc["unit"]), X.blank_to_null(after))
+
+
+def usable_point() -> F.Column:
+    """Whether a delivered point has two elements and a value."""
     p = F.col("point")
-    return readings.select(
-        F.get(p, 0).alias("interval_text"),
-        unit.alias("unit_code"),
-        F.col("block_metric").alias("metric"),
-        F.get(p, 1).alias("value_text"),
-    ).where(
-        F.col("unit_code").isNotNull() & p.isNotNull() & (F.size(p) >= 2) & F.get(p, 1).isNotNull()
-    )
+    return F.coalesce((F.size(p) >= 2) & F.get(p, 1).isNotNull(), F.lit(False))
+
+
+def series_points(readings: DataFrame) -> DataFrame:
+    """Usable points of landed series with a unit code: (interval_text, unit_code, metric, value_text)."""
+    return readings.where(usable_point()).select(
+        F.get("point", 0).alias("interval_text"), point_unit().alias("unit_code"), F.col("block_metric").alias("metric"),
+        F.get("point", 1).alias("value_text"),
+    ).where("unit_code is not null")
 
 
 def raw_observations(readings: DataFrame, units: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
@@ -156,18 +159,24 @@ def geocoded_facilities(facilities: DataFrame, cfg: GridConfig = DEFAULT) -> Dat
     )
 
 
-def facility_readings(long: DataFrame, start, end, cfg: GridConfig = DEFAULT) -> DataFrame:
-    """Typed readings in [start, end): (interval_ts, facility_code, metric, value).
+def metric_column(name, cfg: GridConfig = DEFAULT) -> F.Column:
+    """The contract column that a landed metric name feeds, NULL for other metrics."""
+    aliases = F.create_map(*[x for k, v in cfg.metric_aliases.items() for x in (F.lit(k), F.lit(v))])
+    return F.try_element_at(aliases, F.lower(name))
+
+
+def facility_readings(long: DataFrame, start, end, cfg: GridConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed readings in [start, end): (interval_ts, facility_code, metric, value) and the columns to `keep`.
 
     Bad timestamps, values and unknown metrics are dropped here, before any
     shuffle, so the later aggregation only sees rows it keeps.
     """
-    aliases = F.create_map(*[x for k, v in cfg.metric_aliases.items() for x in (F.lit(k), F.lit(v))])
     typed = F.struct(
         X.parse_instant("interval_text").alias("interval_ts"),
         F.col("facility_code"),
-        F.try_element_at(aliases, F.lower("metric")).alias("metric"),
+        metric_column("metric", cfg).alias("metric"),
         X.parse_number("value_text").alias("value"),
+        *keep,
     )
     # The one-element `inline` evaluates the parse once per reading: filters on
     # generated columns stay above the generator, where Catalyst would

@@ -14,6 +14,7 @@ from gridflux.config import DEFAULT, GridConfig
 from gridflux.functions import expressions as X
 from gridflux.functions.joins import bounded
 from gridflux.operators.analytics import _zero_filled
+from gridflux.operators.quantiles import exact_quantiles, ranked_values
 from gridflux.sources.schemas import CONTRACT_COLUMNS
 
 METRICS = ("power_mw", "emissions_tco2e")
@@ -51,13 +52,19 @@ def _metric_values(contract: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
 
 
 def describe_metrics(contract: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact interpolated quartiles per metric."""
-    v = F.col("value")
-    return _metric_values(contract).groupBy("metric").agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("p25"), F.percentile(v, 0.5).alias("p50"),
-        F.percentile(v, 0.75).alias("p75"), F.max(v).alias("max"),
-    )
+    """Count, mean, sample deviation, extremes and exact interpolated quartiles per metric.
+
+    Everything comes from one table of counts per value, so the contract is read once.
+    """
+    ranked = ranked_values(_metric_values(contract))
+    v, n = F.col("value"), F.col("n")
+    means = ranked.groupBy("metric").agg(F.sum(n).alias("total"), (F.sum(v * n) / F.sum(n)).alias("mean"))
+    spread = ranked.join(means, "metric").groupBy("metric", "total", "mean").agg(
+        F.sum(n * (v - F.col("mean")) * (v - F.col("mean"))).alias("squares"), F.min(v).alias("min"), F.max(v).alias("max"))
+    quartiles = exact_quantiles(ranked, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    deviation = F.when(F.col("total") > 1, F.sqrt(F.col("squares") / (F.col("total") - 1)))
+    return spread.join(quartiles, "metric").select(
+        "metric", F.col("total").alias("n"), "mean", deviation.alias("std"), "min", "p25", "p50", "p75", "max")
 
 
 def approx_metric_quartiles(contract: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -70,3 +70,24 @@ def market_trailing(probes: DataFrame, market: DataFrame, hours: int = 6) -> Dat
         (F.col("interval_ts") >= F.col("probe_ts") - span) & (F.col("interval_ts") <= F.col("probe_ts"))
     )
     return joined.select("probe_ts", "interval_ts", "network_region", "price", "demand")
+
+
+def held_values(probes: DataFrame, records: DataFrame, keys: list[str]) -> DataFrame:
+    """Every probe with the `record` of the same keys that is in force at its `ts`: the last at or before it, else NULL.
+
+    `records` has at most one row per keys and `ts`, with a non-null `record`. Rows
+    meet by keys and UTC day, and one more join brings in what each day starts with,
+    so no task needs more than one day of a key.
+    """
+    day = F.to_date("ts").alias("day")
+    named = [c for c in probes.columns if c not in (*keys, "ts")]
+    both = probes.select(*keys, "ts", day, F.struct(*named).alias("probe")).unionByName(
+        records.select(*keys, "ts", day, "record"), allowMissingColumns=True)
+    # A record of the same instant comes first.
+    order = ["ts", F.col("probe").isNotNull()]
+    within = Window.partitionBy(*keys, "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    held = both.select(*keys, "ts", "day", "probe", F.last("record", ignorenulls=True).over(within).alias("today")).where("probe is not null")
+    days = both.groupBy(*keys, "day").agg(F.max_by("record", F.when(F.col("record").isNotNull(), F.col("ts"))).alias("last"))
+    before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(*keys, "day", F.last("last", ignorenulls=True).over(before).alias("carried"))
+    return held.join(carried, [*keys, "day"]).select(*keys, "ts", "probe.*", F.coalesce("today", "carried").alias("record"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridflux import session
 from gridflux.config import DEFAULT, GridConfig
+from gridflux.functions.joins import bounded
 from gridflux.operators import ingest, marts, warehouse
 from gridflux.sources import tables
 
@@ -69,6 +70,18 @@ class Grid:
     def units(self) -> DataFrame:
         return ingest.catalogue_units(self.catalogue, self.cfg)
 
+    @cached_property
+    def listed_units(self) -> DataFrame:
+        """Catalogue units with their emission factors."""
+        return ingest.listed_units(self.catalogue, self.cfg)
+
+    @cached_property
+    def unit_readings(self) -> DataFrame:
+        """The window's accepted points, each with the fuel and emission factor of the listing that gives its facility."""
+        listing = ingest.unit_facility_map(self.listed_units, "fueltech_id", "emissions_factor_co2")
+        placed = ingest.series_points(self.readings).join(bounded(listing, self.cfg), "unit_code")
+        return ingest.facility_readings(placed, self.start, self.end, self.cfg, ("unit_code", "fueltech_id", "emissions_factor_co2"))
+
     @cached_property
     def attributes(self) -> DataFrame:
         return ingest.facility_attributes(self.units)

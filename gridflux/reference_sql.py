@@ -346,6 +346,59 @@ SELECT CAST(row_number() OVER (ORDER BY production_mwh DESC NULLS LAST, station_
 FROM station_census"""
 
 
+# Every landed point with its unit's first listing, and the accepted ones of the window.
+_UNIT_POINTS = f"""
+, listing AS (
+  SELECT c.code AS unit_code, first(struct_pack(fc := k.fc, fuel := c.fueltech_id, factor := c.emissions_factor_co2)
+                                    ORDER BY k.record_pos, k.i) AS l
+  FROM (SELECT *, units[i] AS c FROM slots) k WHERE c.code IS NOT NULL GROUP BY c.code
+),
+landed AS (
+  SELECT batch_file, point, {_ts('point[1]')} AS ts, {_num('point[2]')} AS v,
+         regexp_matches(batch_file, '^batch_.*__20260512_20260519[.]json$') AS named,
+         coalesce(nullif(result_columns.unit_code, ''), nullif(result_columns.unit, ''),
+                  nullif(regexp_extract(result_name, '^[^_]*_((.|\\n)*)$', 1), '')) AS unit,
+         CASE WHEN lower(block_metric) IN ('power', 'power_mw') THEN 'power'
+              WHEN lower(block_metric) IN ('emissions', 'emissions_tco2e', 'co2_emissions') THEN 'emissions' END AS m
+  FROM unit_readings
+),
+judged AS (
+  SELECT landed.*, l.fc AS facility_code, l.fuel, l.factor,
+         CASE WHEN NOT named THEN 'other_window' WHEN point IS NULL OR len(point) < 2 OR point[2] IS NULL THEN 'bad_point'
+              WHEN unit IS NULL THEN 'no_unit' WHEN l IS NULL THEN 'unknown_unit' WHEN ts IS NULL THEN 'bad_time'
+              WHEN ts < {WINDOW_START} OR ts >= {WINDOW_END} THEN 'outside_window' WHEN v IS NULL THEN 'bad_value'
+              WHEN m IS NULL THEN 'other_metric' ELSE 'used' END AS outcome
+  FROM landed LEFT JOIN listing ON unit = unit_code
+)
+"""
+READING_LEDGER_SQL = _q(_UNIT_POINTS + """
+SELECT batch_file, CASE WHEN outcome = 'used' AND nth > 1 THEN 'repeated' ELSE outcome END AS outcome, count(*) AS n_points
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_file, outcome, unit, m, ts) AS nth FROM judged) GROUP BY ALL""")
+EMISSIONS_AUDIT_SQL = _q(_UNIT_POINTS + """
+SELECT facility_code, modelled_tco2e, reported_tco2e,
+       CASE WHEN modelled_tco2e > 0 THEN reported_tco2e / modelled_tco2e END AS ratio
+FROM (SELECT facility_code, sum(greatest(v, 0) / 12 * factor) FILTER (WHERE m = 'power' AND factor IS NOT NULL) AS modelled_tco2e,
+             sum(v) FILTER (WHERE m = 'emissions') AS reported_tco2e
+      FROM judged WHERE outcome = 'used' GROUP BY facility_code)""")
+GENERATION_VALUE_SQL = _q("""
+SELECT network_region, fueltech_id, coalesce(sum(energy_mwh), 0) AS energy_mwh,
+       coalesce(sum(energy_mwh) FILTER (WHERE price IS NOT NULL), 0) AS priced_mwh,
+       coalesce(sum(energy_mwh * price), 0) AS revenue_aud,
+       CASE WHEN sum(energy_mwh) FILTER (WHERE price IS NOT NULL) > 0
+            THEN sum(energy_mwh * price) / sum(energy_mwh) FILTER (WHERE price IS NOT NULL) END AS volume_weighted_price,
+       coalesce(sum(energy_mwh) FILTER (WHERE energy_mwh > 0 AND price < 0), 0) AS negative_price_mwh
+FROM fact LEFT JOIN market USING (interval_ts, network_region) GROUP BY ALL""")
+STORAGE_VALUE_SQL = _q(_UNIT_POINTS + """
+SELECT *, discharging_revenue_aud - charging_cost_aud AS margin_aud FROM (
+  SELECT facility_code, coalesce(sum(-v) FILTER (WHERE v < 0), 0) / 12 AS charged_mwh,
+         coalesce(sum(v) FILTER (WHERE v > 0), 0) / 12 AS discharged_mwh,
+         coalesce(sum(abs(v)) FILTER (WHERE price IS NULL), 0) / 12 AS unpriced_mwh,
+         coalesce(sum(-v * price) FILTER (WHERE v < 0), 0) / 12 AS charging_cost_aud,
+         coalesce(sum(v * price) FILTER (WHERE v > 0), 0) / 12 AS discharging_revenue_aud
+  FROM judged JOIN dim USING (facility_code) LEFT JOIN market ON ts = market.interval_ts AND dim.network_region = market.network_region
+  WHERE outcome = 'used' AND m = 'power' AND (fuel LIKE 'battery%' OR fuel = 'pumps') GROUP BY facility_code)""")
+
+
 def all_queries() -> dict[str, str]:
     return {
         "catalogue_units": CATALOGUE_UNITS_SQL,
@@ -380,4 +433,8 @@ def all_queries() -> dict[str, str]:
         "changed_rows": CHANGED_ROWS_SQL,
         "change_summary": CHANGE_SUMMARY_SQL,
         "census_stations": CENSUS_STATIONS_SQL,
+        "reading_ledger": READING_LEDGER_SQL,
+        "emissions_audit": EMISSIONS_AUDIT_SQL,
+        "generation_value": GENERATION_VALUE_SQL,
+        "storage_value": STORAGE_VALUE_SQL,
     }

@@ -8,9 +8,11 @@ fields included) and pushes filters into the scan.
 from __future__ import annotations
 
 import os
-from datetime import date, timedelta
+from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflux.sources import schemas
@@ -33,11 +35,15 @@ def window_file_suffix(start: date, end: date) -> str:
     return f"__{start:%Y%m%d}_{end:%Y%m%d}.json"
 
 
+def names_window(start: date, end: date) -> Column:
+    """Whether `batch_file` names a landed file of this window."""
+    return F.col("batch_file").startswith("batch_") & F.col("batch_file").endswith(window_file_suffix(start, end))
+
+
 def window_bounds(start: date, end: date, days: int) -> list[tuple[date, date]]:
     """The landing windows of a range: one every `days` days from its start, the last cut at its end."""
-    length = (end - start).days
-    day = [start + timedelta(days=k) for k in range(length + 1)]
-    return [(day[k], day[min(k + days, length)]) for k in range(0, length, days)]
+    starts = range(start.toordinal(), end.toordinal(), days)
+    return [(date.fromordinal(first), min(date.fromordinal(first + days), end)) for first in starts]
 
 
 def read_series(spark: SparkSession, folder: str, windows: list[tuple[date, date]]) -> DataFrame:
@@ -48,10 +54,7 @@ def read_series(spark: SparkSession, folder: str, windows: list[tuple[date, date
     should be landed in one folder per window.
     """
     df = read_table(spark, folder, "unit_readings", schemas.UNIT_READINGS)
-    cond = F.lit(False)
-    for start, end in windows:
-        cond = cond | F.col("batch_file").endswith(window_file_suffix(start, end))
-    return df.where(F.col("batch_file").startswith("batch_") & cond)
+    return df.where(reduce(or_, [names_window(*window) for window in windows], F.lit(False)))
 
 
 def path_kind(spark: SparkSession, path: str) -> str | None:

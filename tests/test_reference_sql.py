@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
 from gridflux import reference_sql
-from gridflux.plans import batch, dashboard, feed, jobs, profile
+from gridflux.plans import audit, batch, dashboard, feed, jobs, profile
 
 QUERIES = {
     "catalogue_units": batch.catalogue_units,
@@ -41,6 +41,10 @@ QUERIES = {
     "changed_rows": feed.changed_rows,
     "change_summary": feed.change_summary,
     "census_stations": dashboard.census_stations,
+    "reading_ledger": audit.reading_ledger,
+    "emissions_audit": audit.emissions_audit,
+    "generation_value": audit.generation_value,
+    "storage_value": audit.storage_value,
 }
 
 
