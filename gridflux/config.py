@@ -72,8 +72,8 @@ class GridConfig:
     # Landed-file planning: windows of at most this many days, codes per request.
     fetch_window_days: int = 7
     fetch_batch_size: int = 25
-    # Largest dimension (rows) that a join may broadcast; larger ones shuffle.
-    broadcast_max_rows: int = 2_000_000
+    # Largest dimension (bytes) that a join may broadcast; larger ones shuffle.
+    broadcast_max_bytes: int = 256 << 20
     # Upper bound on the rows of any catalogue-derived dimension, proven once by
     # counting the catalogue's unit rows; None means each join counts its side.
     dimension_rows: int | None = None

@@ -19,7 +19,7 @@ def gapless_ids(df: DataFrame, bucket: Column, order: list[str], name: str, offs
     only; the per-bucket counts (one row per bucket, so as small as the number
     of buckets) give each bucket its starting offset. No window ever sees the
     whole table in one partition. `max_buckets`, when known, bounds the offset
-    table for its broadcast.
+    table, which is then broadcast if small; else Spark decides by its size.
     """
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -31,7 +31,7 @@ def gapless_ids(df: DataFrame, bucket: Column, order: list[str], name: str, offs
     numbered = tagged.withColumn("_rn", F.row_number().over(within))
     off = offset if isinstance(offset, Column) else F.lit(offset)
     return (
-        numbered.join(bounded(offsets, cfg, max_buckets), "_bucket")
+        numbered.join(offsets if max_buckets is None else bounded(offsets, cfg, max_buckets), "_bucket")
         .withColumn(name, (off + F.col("_start") + F.col("_rn")).cast("long"))
         .drop("_bucket", "_start", "_rn")
     )
@@ -61,7 +61,8 @@ def facility_table(attrs: DataFrame, fuels: DataFrame, cfg: GridConfig = DEFAULT
     fuel_ids = bounded(fuels.select(F.col("fuel_name").alias("fueltech_id"), "fuel_id"), cfg)
     joined = attrs.join(fuel_ids, "fueltech_id", "left")
     # Codes bucket by their first two characters, which is monotone in code order.
-    numbered = gapless_ids(joined, F.substring("facility_code", 1, 2), ["facility_code"], "facility_id", cfg=cfg)
+    numbered = gapless_ids(joined, F.substring("facility_code", 1, 2), ["facility_code"], "facility_id", cfg=cfg,
+                           max_buckets=cfg.dimension_rows)
     lat, lon = F.col("lat"), F.col("lon")
     return numbered.select(
         F.col("facility_id").cast("int").alias("facility_id"),

@@ -66,6 +66,13 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "folder" if store.getFileStatus(jpath).isDirectory() else "file"
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders below `path` whose write ended, as Spark's marker file says."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(path, "*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 def read_market(spark: SparkSession, folder: str) -> DataFrame:
     """Raw market points; none where no market file has landed."""
     if path_kind(spark, table_path(folder, "market_series")) is None:

@@ -8,11 +8,13 @@ writes its results under its own batch id:
     intervals/batch=N    the rolling interval list (state version N)
     history/batch=N      last record per (interval, facility) in that list
     appended/batch=N     observations appended to the fact in batch N
+    fact_end/batch=N     the last obs_id after batch N
     counters/batch=N     received, decode errors, last accepted arrival
 
 Version N is computed from version N-1 and batch N only, so a retried or
 replayed batch rewrites the same folders and changes nothing, and the state
-never accumulates lineage. The stream's checkpoint makes a restart resume at
+never accumulates lineage. Of the state tables only the last two versions stay;
+older ones go as soon as no replay can need them. The stream's checkpoint makes a restart resume at
 the first uncommitted batch.
 """
 
@@ -48,6 +50,7 @@ COUNTERS = T.StructType([
     T.StructField("received", T.LongType()), T.StructField("decode_errors", T.LongType()),
     T.StructField("last_seq", T.LongType()), T.StructField("last_event_time", T.TimestampType()),
 ])
+FACT_END = "obs_id bigint"
 QUARANTINE = T.StructType([T.StructField("arrival_seq", T.LongType()), T.StructField("received_at", T.TimestampType()),
                            T.StructField("value", T.StringType())])
 
@@ -102,8 +105,9 @@ def advance_intervals(prev: DataFrame, rows: DataFrame, n: int) -> DataFrame:
     A row whose interval is not listed adds it (with the row's arrival_seq);
     when the list then holds more than n intervals, the earliest added leaves.
     The list is a strictly sequential structure, so the update runs as one
-    ordered task over two narrow columns of the micro-batch, with the previous
-    list (at most n entries) handed in as its starting state.
+    ordered task with the previous list (at most n entries) as its starting state.
+    A row of the same interval as the row before it changes nothing; those are
+    dropped first, in parallel, which leaves little more than one row per interval.
     """
     start = [(r["event_time_text"], r["added_seq"]) for r in prev.orderBy("added_seq").collect()]
 
@@ -120,8 +124,16 @@ def advance_intervals(prev: DataFrame, rows: DataFrame, n: int) -> DataFrame:
         yield pd.DataFrame({"event_time_text": list(listed.keys()),
                             "added_seq": pd.Series(list(listed.values()), dtype="int64")})
 
-    ordered = rows.select("arrival_seq", "event_time_text").repartition(1).sortWithinPartitions("arrival_seq")
-    return ordered.mapInPandas(run, INTERVALS)
+    def turns(batches):
+        last = None
+        for pdf in batches:
+            new = pdf["event_time_text"] != pdf["event_time_text"].shift(fill_value=last)
+            last = pdf["event_time_text"].iloc[-1] if len(pdf) else last
+            yield pdf[new]
+
+    narrow = rows.select("arrival_seq", "event_time_text")
+    ordered = narrow.repartitionByRange("arrival_seq").sortWithinPartitions("arrival_seq").mapInPandas(turns, narrow.schema)
+    return ordered.repartition(1).sortWithinPartitions("arrival_seq").mapInPandas(run, INTERVALS)
 
 
 def history_records(prev_records: DataFrame, rows: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -132,11 +144,15 @@ def history_records(prev_records: DataFrame, rows: DataFrame, intervals: DataFra
 
 
 class ConsumerJob:
-    """State of one consumer run: its output root and the facility lookup."""
+    """State of one consumer run: its output root and the facility lookup; without a base fact nothing is appended."""
 
-    def __init__(self, spark: SparkSession, root: str, facilities: DataFrame, base_fact: DataFrame,
+    def __init__(self, spark: SparkSession, root: str, facilities: DataFrame | None = None, base_fact: DataFrame | None = None,
                  n: int = 288, cfg: GridConfig = DEFAULT):
         self.spark, self.root, self.n, self.cfg = spark, root, n, cfg
+        self.base_fact = base_fact
+        self.versions: list[int] = []  # written by this run, oldest first
+        if base_fact is None:
+            return
         ids_path = os.path.join(root, "facility_ids")
         # A restarted job keeps the lookup its earlier batches used.
         if not _exists(spark, ids_path):
@@ -144,7 +160,6 @@ class ConsumerJob:
         self.ids = spark.read.parquet(ids_path)
         stats = base_fact.agg(F.coalesce(F.max("obs_id"), F.lit(0)).alias("m")).first()
         self.base_max = int(stats["m"])
-        self.base_fact = base_fact
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark, root = self.spark, self.root
@@ -173,7 +188,19 @@ class ConsumerJob:
         prev_hist = _before(spark, root, "history", batch_id, DECODED)
         _write(history_records(prev_hist, timed, new_list), _version(root, "history", batch_id))
 
-        self._append(rows, batch_id)
+        if self.base_fact is not None:
+            self._append(rows, batch_id)
+        self._drop_old(batch_id)
+
+    def _drop_old(self, batch_id: int) -> None:
+        """Remove state versions of this run that neither a reader nor a replay of this batch needs."""
+        if batch_id not in self.versions:
+            self.versions.append(batch_id)
+        while self.versions[0] < batch_id - 1:
+            old = self.versions.pop(0)
+            for table in ("latest", "intervals", "history", "fact_end"):
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(_version(self.root, table, old))
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def _append(self, rows: DataFrame, batch_id: int) -> None:
         """Insert-if-absent into the observation fact; the first write of a key wins."""
@@ -189,13 +216,16 @@ class ConsumerJob:
         existing = self.base_fact.select("facility_id", "interval_ts").unionByName(
             earlier.select("facility_id", "interval_ts")).where(F.col("interval_ts").between(lo, hi))
         new = first.join(existing, ["facility_id", "interval_ts"], "left_anti")
-        offset = self.base_max + earlier.count()
+        end = _before(spark, root, "fact_end", batch_id, FACT_END).first()
+        offset = end["obs_id"] if end else self.base_max
         numbered = warehouse.gapless_ids(
             new.select("facility_id", "interval_ts", F.col("r.arrival_seq").alias("arrival_seq"),
                        F.col("r.power_mw").alias("power_mw"), F.col("r.emissions_tco2e").alias("emissions_tco2e")),
             F.floor(F.col("arrival_seq") / F.lit(1 << 20)), ["arrival_seq"], "obs_id", offset, self.cfg)
-        _write(numbered.select("obs_id", "facility_id", "interval_ts", "power_mw", "emissions_tco2e"),
-               _version(root, "appended", batch_id))
+        path = _version(root, "appended", batch_id)
+        _write(numbered.select("obs_id", "facility_id", "interval_ts", "power_mw", "emissions_tco2e"), path)
+        added = spark.read.schema(schemas.FACILITY_POWER_EMISSIONS).parquet(path).count()
+        _write(spark.createDataFrame([(offset + added,)], FACT_END), _version(root, "fact_end", batch_id))
 
     # -- final views ---------------------------------------------------------------------
     def last_batch(self) -> int:
@@ -242,16 +272,20 @@ def run_consumer(spark: SparkSession, stream: DataFrame, job: ConsumerJob, check
 
 
 def consume_folder(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT, n: int = 288,
-                   max_files: int | None = None, root: str | None = None) -> ConsumerJob:
-    """Run the consumer over the feed table of `folder` to its end; return the job's state."""
+                   max_files: int | None = None, root: str | None = None, append: bool = True) -> ConsumerJob:
+    """Run the consumer over the feed table of `folder` to its end; return the job's state.
+
+    Without `append` only the feed is read, and no observation is added to the fact.
+    """
     g = Grid(spark, folder, cfg)
     root = root or session.run_folder(spark, "consumer")
-    base = os.path.join(root, "base_fact")
-    # The base fact is landed once per job; a restart continues from the same one.
-    if not _exists(spark, base):
-        _write(warehouse.observation_table(g.contract, g.facilities, cfg=g.cfg, max_intervals=g.max_intervals), base)
-    job = ConsumerJob(spark, root, g.facilities, spark.read.schema(schemas.FACILITY_POWER_EMISSIONS).parquet(base),
-                      n, g.cfg)
+    job = ConsumerJob(spark, root, n=n, cfg=cfg)
+    if append:
+        base = os.path.join(root, "base_fact")
+        # The base fact is landed once per job; a restart continues from the same one.
+        if not _exists(spark, base):
+            _write(warehouse.observation_table(g.contract, g.facilities, cfg=g.cfg, max_intervals=g.max_intervals), base)
+        job = ConsumerJob(spark, root, g.facilities, spark.read.schema(schemas.FACILITY_POWER_EMISSIONS).parquet(base), n, g.cfg)
     stream = tables.stream_table(spark, folder, "feed_messages", schemas.FEED_MESSAGES, max_files)
     q = run_consumer(spark, stream, job, os.path.join(root, "checkpoint"))
     q.awaitTermination()
@@ -261,19 +295,19 @@ def consume_folder(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT,
 # -- registered queries -----------------------------------------------------------------------
 
 def decode_events(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
-    return consume_folder(spark, folder, cfg).decoded()
+    return consume_folder(spark, folder, cfg, append=False).decoded()
 
 
 def stream_counters(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
-    return consume_folder(spark, folder, cfg).counters()
+    return consume_folder(spark, folder, cfg, append=False).counters()
 
 
 def latest_state(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
-    return consume_folder(spark, folder, cfg).latest()
+    return consume_folder(spark, folder, cfg, append=False).latest()
 
 
 def rolling_history(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT, n: int = 288) -> DataFrame:
-    return consume_folder(spark, folder, cfg, n).history()
+    return consume_folder(spark, folder, cfg, n, append=False).history()
 
 
 def append_observations(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
@@ -281,11 +315,11 @@ def append_observations(spark: SparkSession, folder: str, cfg: GridConfig = DEFA
 
 
 def live_mix_trend(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT, regions=(), fuels=()) -> DataFrame:
-    return L.live_mix_trend(consume_folder(spark, folder, cfg).history(), regions, fuels)
+    return L.live_mix_trend(consume_folder(spark, folder, cfg, append=False).history(), regions, fuels)
 
 
 def live_intensity_trend(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT, regions=(), fuels=()) -> DataFrame:
-    return L.live_intensity_trend(consume_folder(spark, folder, cfg).history(), regions, fuels, cfg)
+    return L.live_intensity_trend(consume_folder(spark, folder, cfg, append=False).history(), regions, fuels, cfg)
 
 
 def live_consumer(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:

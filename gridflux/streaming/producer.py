@@ -96,15 +96,17 @@ def publish_in_order(spark: SparkSession, rows: DataFrame, root: str, published_
     written in parallel, so a day lands only when the stream has taken the day
     before. Within a day each facility lies in one file. A `root` that an earlier
     run has used goes on from its state: what has landed is taken first, and only
-    later intervals land.
+    later intervals land. A day that a lost run had landed in part lands again
+    whole; rows the stream has seen are no newer than its state and so not sent
+    twice.
     """
     source = os.path.join(root, "source")
-    landed = None
+    whole = tables.finished_folders(spark, source)
     if _exists_dir(spark, source):
-        landed = spark.read.schema(schemas.CONTRACT).option("recursiveFileLookup", True).parquet(source).agg(F.max("interval_ts")).first()[0]
-    if landed is not None:
         run_changes(spark, source, root, published_at, max_files, cfg)
-        rows = rows.where(F.col("interval_ts") > F.lit(landed))
+    if whole:
+        landed = spark.read.schema(schemas.CONTRACT).parquet(*whole).agg(F.max("interval_ts")).first()[0]
+        rows = rows.where(F.col("interval_ts") > F.lit(landed)) if landed else rows
     staged = session.run_folder(spark, "staged")
     rows.select(*schemas.CONTRACT_COLUMNS, F.to_date("interval_ts").alias("day")).write.parquet(staged)
     rows = spark.read.parquet(staged)
@@ -136,14 +138,14 @@ def run_changes(spark: SparkSession, source: str, root: str, published_at: str |
         msgs = C.encode_events(spark.read.parquet(os.path.join(root, "changes", f"batch={batch_id}")),
                                published_at, cfg)
         _write(msgs.orderBy("interval_ts", "facility_code"), os.path.join(root, "messages", f"batch={batch_id}"))
-        before = _all_batches(spark, root, "messages", MESSAGES, before=batch_id).count()
+        last = _all_batches(spark, root, "marks", MARKS, before=batch_id).agg(F.max("messages_published_total")).first()[0]
         per = spark.read.schema(MESSAGES).parquet(os.path.join(root, "messages", f"batch={batch_id}")).groupBy(
             "interval_ts").agg(F.count(F.lit(1)).alias("n"))
         # One row per interval of the batch.
         running = Window.orderBy("interval_ts").rowsBetween(Window.unboundedPreceding, 0)
         marks = per.select(
             F.date_format("interval_ts", "yyyy-MM-dd'T'HH:mm:ssxxx").alias("last_event_ts"),
-            (F.lit(before) + F.sum("n").over(running)).cast("long").alias("messages_published_total"),
+            (F.lit(last or 0) + F.sum("n").over(running)).cast("long").alias("messages_published_total"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
         _write(marks, os.path.join(root, "marks", f"batch={batch_id}"))

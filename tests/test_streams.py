@@ -178,3 +178,26 @@ def test_changes_streamed_over_days_and_a_restart(spark, tmp_path):
     sent = [_rows(spark.read.parquet(f"{root}/messages").drop("batch"), ["interval_ts", "facility_code"]) for root in (whole, halted)]
     assert sent[0] == sent[1] and len(sent[0]) == len(want)
     assert _rows(spark.read.parquet(f"{halted}/changes").select(*schemas.CONTRACT_COLUMNS), ["interval_ts", "facility_code"]) == want
+
+
+def test_a_day_that_landed_in_part_is_sent_whole(spark, tmp_path):
+    """A made-up run is lost while it lands its second day: some facilities' files are there, and no marker of success."""
+    start = datetime(2026, 5, 12)
+    rows = [(start + timedelta(hours=6 * k), f"F{f}", None, "NSW1", "wind", 1.0, None, None, float(k), None) for k in range(8) for f in range(8)]
+    df = spark.createDataFrame(rows, schemas.CONTRACT)
+    root = str(tmp_path / "lost")
+    producer.publish_in_order(spark, df.where("interval_ts < '2026-05-13'"), root, "now")
+    part = f"{root}/source/2026-05-13-lost"
+    df.where("interval_ts >= '2026-05-13' and facility_code < 'F3'").write.parquet(part)
+    os.remove(f"{part}/_SUCCESS")
+    producer.publish_in_order(spark, df, root, "now")
+    sent = _rows(spark.read.parquet(f"{root}/messages").select("interval_ts", "facility_code"), ["interval_ts", "facility_code"])
+    assert sent == _rows(df.select("interval_ts", "facility_code"), ["interval_ts", "facility_code"])
+    marks = spark.read.parquet(f"{root}/marks").orderBy("batch", "last_event_ts").collect()
+    assert marks[-1].messages_published_total == len(sent) == 64
+
+
+def test_only_two_versions_of_the_state_stay(spark, sf001):
+    job = consumer.consume_folder(spark, _split_feed(spark, sf001, 4), max_files=1, append=False)
+    assert sorted(f for f in os.listdir(f"{job.root}/latest") if f.startswith("batch")) == ["batch=2", "batch=3"]
+    assert not os.path.exists(f"{job.root}/appended")
