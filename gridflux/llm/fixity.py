@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflux.llm.store import Scratch
@@ -40,8 +43,9 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     Both have `archive`, `offset`, `record_id` and `record`. Returns one row per
     archive, offset and record that is `changed`, `missing` from the replica or
     `extra` in it, with both digests. A null record has the digest of no bytes.
-    Records at one place are compared as a set. Rows without an archive or offset
-    belong to no tree and are left out.
+    Records at one place are compared as a set. A record that only moved within its
+    archive, because one before it was lost or grew, is sound. Rows without an
+    archive or offset belong to no tree and are left out.
 
     Each record is hashed once. A tree over each archive hashes the digests in
     ranges of RANGE_BYTES and then FAN_OUT ranges at a time, up to one root. Roots
@@ -64,14 +68,30 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
         differs = a.join(b, ["archive", "node"], "full").where(~F.equal_null("hash_0", "hash_1"))
         suspect = scratch.save(differs.select(F.col("archive").alias("in_archive"), F.col("node").alias("in_node")), f"suspect-{k}")
     a, b = (df.join(suspect, (df["archive"] == suspect["in_archive"]) & (F.floor(df["offset"] / RANGE_BYTES) == suspect["in_node"]), "left_semi")
-            .toDF("archive", "offset", "record_id", name) for df, name in zip(leaves, ("expected", "found")))
+            for df in leaves)
+    a, b = (scratch.save(_without_twins(*pair, "digest"), name) for pair, name in (((a, b), "only-original"), ((b, a), "only-replica")))
+    a, b = (_numbered(df).withColumnRenamed("digest", name) for df, name in ((a, "expected"), (b, "found")))
     state = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("changed")
-    same = F.equal_null(a["record_id"], b["record_id"]) & (a["archive"] == b["archive"]) & (a["offset"] == b["offset"])
     pick = lambda c: F.coalesce(a[c], b[c]).alias(c)
-    return a.join(b, same, "full").where(~F.equal_null("expected", "found")).select(
+    return a.join(b, _same(a, b), "full").select(
         pick("archive"), pick("offset"), pick("record_id"), state.alias("state"), "expected", "found")
 
 
+def _numbered(records: DataFrame, *alike: str) -> DataFrame:
+    """Records numbered among those of the same archive and id, and whatever else is to be alike."""
+    return records.withColumn("nth", F.row_number().over(Window.partitionBy("archive", "record_id", *alike).orderBy("offset")))
+
+
+def _same(a: DataFrame, b: DataFrame, *alike: str) -> Column:
+    return reduce(and_, [a[c].eqNullSafe(b[c]) for c in ("archive", "record_id", "nth", *alike)])
+
+
+def _without_twins(a: DataFrame, b: DataFrame, *alike: str) -> DataFrame:
+    """The records of `a` that `b` holds nowhere in the same archive."""
+    a, b = _numbered(a, *alike), _numbered(b, *alike)
+    return a.join(b, _same(a, b, *alike), "left_anti").drop("nth")
+
+
 def _leaves(records: DataFrame) -> DataFrame:
     digest = F.sha2(F.coalesce("record", F.lit(b"")), 256)
     return records.where("archive is not null and offset is not null").groupBy("archive", "offset", "record_id").agg(

@@ -66,7 +66,12 @@ def _matches(text: Column, rank: int, kind: str, pattern: str) -> Column:
     """Every match with its place in the row and the text between it and the match before."""
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"), F.split(text, pattern, -1).alias("gap"))
     pairs = F.filter(pairs, lambda p: p["match"].isNotNull())
-    context = lambda gap: F.regexp_extract(F.right(gap, F.lit(60)), r"(?<!\S)([^\s0-9]++)\s++$", 1)
+
+    def context(gap: Column) -> Column:
+        """The last word before a candidate, at any distance; none if it has a digit."""
+        word = F.substring_index(F.rtrim(F.translate(gap, "\t\n\x0b\f\r", " " * 5)), " ", -1)
+        return F.when(word.rlike("[0-9]"), "").otherwise(word) if kind == "identifier" else F.lit("")
+
     return F.transform(pairs, lambda p, turn: F.struct(
         F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), turn.alias("turn"), p["match"].alias("match"),
         F.length(p["gap"]).alias("gap"), context(p["gap"]).alias("context")))

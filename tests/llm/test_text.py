@@ -12,7 +12,7 @@ import pytest
 
 from gridflux.llm.decontamination import find_leaks
 from gridflux.llm.fixity import audit_replicas, warc_records
-from gridflux.llm.html_text import common_lines, extract_text
+from gridflux.llm.html_text import common_lines, extract_text, main_lines
 from gridflux.llm.packing import BestFit, pack_documents
 from gridflux.llm.personal_data import find_personal_data
 from gridflux.llm.quality import fit_quality, score_quality
@@ -96,6 +96,40 @@ def test_page_text_by_structure_and_neighbours(spark, rows):
     assert extract_text(df.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article class='post has-sidebar'><p>Kept", "Kept"),
+    ("<main class='with-sidebar'><p>Kept</main><p>Not", "Kept"),
+    ("<header>Site</header><article><header class='entry-header'><h1>Headline</h1></header><div class=share-price>Up 3</div></article>", "Headline\nUp 3"),
+    ("<head><title>T</title><p>First<p>Second", "First\nSecond"),
+    ("<head><meta charset=x><body>Plain", "Plain"),
+    ("<article><p class=notice>Old news<p>News<ul><li class=share>Tell all<li>Point</ul></article>", "News\nPoint"),
+    ("<nav>Menu<article><p>Story</article>", "Story"),
+    ("<aside><article>Read this too</article></aside><article>Story<aside><article>Teaser</article></aside></article>", "Story"),
+    ("<form id=aspnet><nav>Menu</nav><main>Story</main></form>", "Story"),
+    ("<article><div>One</div></div></section><p>Two<div id=comment-7>Nice</div></article>", "One\nTwo"),
+    ("<article><table><tr><td class=ad>Buy<td>Cell<tr><td>Next</table><span class='cookie-notice'>Yes <span>or</span> no</span> end</article>", "Cell\nNext\nend"),
+    ("<div class='site-footer'>End</div><div class='sidebar left'>Side</div><h2 class=header>Title</h2><p>Text" + " long" * 50_000, "Title\nText" + " long" * 50_000),
+])
+def test_ordinary_pages_keep_their_text(html, text):
+    assert "\n".join(main_lines(html)[0]) == text
+
+
+def test_neighbours_do_not_depend_on_partitions(spark, rows):
+    """A made-up host of 40 pages, one of them crawled twice, and a host with a single page crawled twice."""
+    pages = [(k, f"http://a/{k:02}", f"<p>Menu line<p>Story {k}<p>All rights") for k in range(40)]
+    pages += [(40, "http://a/07", "<p>Menu line<p>Story 7<p>All rights")] + [(k, "http://b/1", "<p>Only page") for k in (41, 42)]
+    df = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    wanted = sorted([(k, f"Story {k}") for k in range(40)] + [(40, "Story 7"), (41, "Only page"), (42, "Only page")], key=repr)
+    try:
+        for coalesced, partitions in (("true", 4), ("false", 1), ("false", 9)):
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            assert rows(extract_text(df), "page_id", "text") == wanted
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", 4)
+
+
 def test_common_lines():
     assert common_lines(list("abcbd"), list("xabbd")) == {0, 1, 3, 4}
     assert common_lines([], ["a"]) == set()
@@ -140,6 +174,13 @@ def test_identifiers_after_mixed_and_chained_labels(docs):
     assert found[25] == "email:4:16" and found[26] == found[27] == ""
 
 
+def test_a_label_counts_at_any_distance(docs):
+    """All numbers are made up."""
+    texts = [f"account{' ' * 61}ann{k}@mail.org" for k in range(6)] + ["account" + "\n" * 200 + "Q-77-K", "x" * 300 + " Q-78-K"]
+    found = {r.doc_id: r.spans for r in find_personal_data(docs(*enumerate(texts))).collect()}
+    assert found[6] == "identifier:207:213" and found[7] == ""
+
+
 def test_leaks(spark, docs, rows):
     words = [f"w{k}" for k in range(30)]
     item = " ".join(words)
@@ -167,3 +208,10 @@ def test_audit_finds_damage(spark, rows):
     extra = spark.createDataFrame([("crawl-new", 0, 999, b"r")], replica.schema)
     assert rows(audit_replicas(records, replica.union(extra)), "record_id", "state") == [(300, "changed"), (7, "missing"), (999, "extra")]
     assert audit_replicas(records.where("false"), records.where("false")).count() == 0
+
+
+def test_a_lost_record_is_found_in_an_archive_that_closed_up(spark, rows):
+    pages = spark.createDataFrame([(k, f"http://a/{k}", "x" * (k * 37 % 5000)) for k in range(300)], "page_id bigint, url string, html string")
+    whole, left = (warc_records(df, pages_per_archive=300) for df in (pages, pages.where("page_id not in (20, 170)")))
+    assert rows(audit_replicas(whole, left), "record_id", "state") == [(20, "missing"), (170, "missing")]
+    assert rows(audit_replicas(left, whole), "record_id", "state") == [(20, "extra"), (170, "extra")]
