@@ -213,5 +213,5 @@ def test_audit_finds_damage(spark, rows):
 def test_a_lost_record_is_found_in_an_archive_that_closed_up(spark, rows):
     pages = spark.createDataFrame([(k, f"http://a/{k}", "x" * (k * 37 % 5000)) for k in range(300)], "page_id bigint, url string, html string")
     whole, left = (warc_records(df, pages_per_archive=300) for df in (pages, pages.where("page_id not in (20, 170)")))
-    assert rows(audit_replicas(whole, left), "record_id", "state") == [(20, "missing"), (170, "missing")]
-    assert rows(audit_replicas(left, whole), "record_id", "state") == [(20, "extra"), (170, "extra")]
+    assert rows(audit_replicas(whole, left), "record_id", "state") == [(170, "missing"), (20, "missing")]
+    assert rows(audit_replicas(left, whole), "record_id", "state") == [(170, "extra"), (20, "extra")]
