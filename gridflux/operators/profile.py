@@ -22,13 +22,15 @@ METRICS = ("power_mw", "emissions_tco2e")
 
 def dataset_profile(contract: DataFrame, geocoded: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
     """Rows, time range, distinct facilities, regions and fuels, and how facilities were placed."""
-    src = bounded(geocoded.select("facility_code", "geocode_source"), cfg)
-    joined = contract.join(src, "facility_code", "left")
+    # First one row per facility and attributes, so that the distinct counts run over a small table.
+    per = contract.groupBy("facility_code", "network_region", "fueltech_id").agg(
+        F.count("*").alias("n"), F.min("interval_ts").alias("t_min"), F.max("interval_ts").alias("t_max"))
+    joined = per.join(bounded(geocoded.select("facility_code", "geocode_source"), cfg), "facility_code", "left")
     code, s = F.col("facility_code"), F.col("geocode_source")
     return joined.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("interval_ts").alias("t_min"),
-        F.max("interval_ts").alias("t_max"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.min("t_min").alias("t_min"),
+        F.max("t_max").alias("t_max"),
         F.count_distinct(code).alias("n_facilities"),
         F.count_distinct("network_region").alias("n_regions"),
         F.count_distinct("fueltech_id").alias("n_fuels"),

@@ -8,6 +8,7 @@ shared checkpoint root and return what was written, read back from storage.
 
 from __future__ import annotations
 
+import logging
 import os
 from datetime import date, datetime, timezone
 
@@ -21,6 +22,8 @@ from gridflux.operators import ingest, marts, quality, warehouse
 from gridflux.plans.build import Grid
 from gridflux.sources import schemas, tables
 
+_log = logging.getLogger(__name__)
+
 WAREHOUSE_TABLES = {
     "FUEL_TYPE": schemas.FUEL_TYPE,
     "FACILITY": schemas.FACILITY,
@@ -268,8 +271,8 @@ def daily_refresh(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT, o
     """The scheduled refresh: gate, exports, warehouse, models, then the model checks.
 
     Returns (object_name, row_count) for every produced object. A failed gate
-    raises before anything is written. Check failures are reported in the
-    returned checks table written beside the models.
+    raises before anything is written. Failed model checks are logged as a warning
+    and stand in the `checks` table beside the models.
     """
     g = Grid(spark, folder, cfg)
     root = out or _out(spark, "daily")
@@ -287,7 +290,10 @@ def daily_refresh(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT, o
         quality.staging_checks(staging_views(wh, g.cfg), g.cfg),
         quality.mart_checks(read_marts(spark, mart_dir), g.start, g.end, g.cfg),
     ])
-    checks.write.mode("overwrite").parquet(os.path.join(root, "checks"))
+    checks_path = os.path.join(root, "checks")
+    checks.write.mode("overwrite").parquet(checks_path)
+    for c in spark.read.parquet(checks_path).where("not passed").collect():  # at most one row per declared check
+        _log.warning("%s.%s fails %s: %d", c["object_name"], c["column_name"], c["check_name"], c["failures"])
     exports = spark.createDataFrame([
         ("contract", read_csv(spark, contract_path, schemas.CONTRACT).count()),
         ("market", read_csv(spark, market_path, schemas.MARKET).count()),

@@ -6,6 +6,7 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridflux.operators import analytics, profile
 from gridflux.plans import dashboard
@@ -77,3 +78,68 @@ def test_readings_are_scanned_once(spark, data_root, query):
     plan = query(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().sparkPlan().toString()
     assert sum("FileScan" in line and "batch_file" in line for line in plan.splitlines()) == 1
     assert "batch_file" in schemas.UNIT_READINGS.simpleString()
+
+
+def _rows(df, *columns):
+    return [tuple(r) for r in (df.select(*columns) if columns else df).collect()]
+
+
+def test_ranked_facilities(activity):
+    assert _rows(analytics.top_facilities(activity)) == [(1, "CP", "Coal", "Coal", 70.0), (2, "WF", "Wind", "Wind", 30.0)]
+    assert _rows(analytics.top_facilities(activity, "emissions_tco2e", 1), "facility_code", "value") == [("CP", 63.0)]
+    listed = lambda **by: [r.facility_code for r in analytics.facility_listing(activity, **by).orderBy("rank").collect()]
+    assert listed() == ["CP", "WF", "SF", "BT"] and listed(by="energy_mwh") == ["CP", "WF", "BT", "SF"]
+
+
+def test_search_and_totals(activity):
+    found = lambda **how: sorted(r.facility_code for r in analytics.facility_search(activity, **how).collect())
+    assert found(pattern="^[ws]") == ["SF", "WF"] and found(pattern="^[ws]", include_idle=False) == ["WF"]
+    assert found(regions=["SA1"]) == ["BT", "WF"] and found(regions=["SA1"], groups=["Wind", "Coal"]) == ["WF"]
+    assert _rows(analytics.selection_totals(analytics.facility_search(activity))) == [(4, 3, 115.0)]
+    assert _rows(analytics.selection_totals(activity.limit(0))) == [(0, 0, 0.0)]
+
+
+def test_missing_points_become_the_regions_centre(activity):
+    placed = analytics.serving_facility_map(activity.withColumn("lat", F.when(F.col("facility_code") != "WF", -30.0)).withColumn("lon", F.lit(140.0)))
+    got = {r.facility_code: (r.lat, r.lon, r.geocode_source) for r in placed.collect()}
+    assert got["WF"] == (-34.29, 135.71, "region centroid") and got["CP"] == (-30.0, 140.0, "API catalogue")
+
+
+def test_technologies_and_regions_compared(spark):
+    fact = spark.createDataFrame([("coal_black", 1500.0, 1300.0), ("coal_black", 500.0, 500.0), ("wind", 3000.0, 0.0), ("gas_ocgt", 500.0, 200.0)],
+                                 "fueltech_id string, energy_mwh double, emissions_tco2e double")
+    assert _rows(analytics.technology_intensity(fact)) == [
+        ("coal_black", "Coal", 2000.0, 0.9, pytest.approx(0.9 / (2000 / 5500))), ("wind", "Wind", 3000.0, 0.0, 0.0)]
+    regions = spark.createDataFrame([("VIC1", 0.8, 10.0), ("TAS1", 0.2, 5.0), ("NSW1", None, 20.0)],
+                                    "network_region string, intensity_tco2e_mwh double, energy_mwh double")
+    assert _rows(analytics.region_comparison(regions)) == [(pytest.approx(4.0), "NSW1", 20.0)]
+    assert _rows(analytics.region_comparison(regions.where("network_region <> 'TAS1'"))) == [(0.0, "NSW1", 20.0)]
+
+
+def test_average_day(spark):
+    day, next_day = START.date(), (START + timedelta(days=1)).date()
+    fact = spark.createDataFrame([
+        (10, day, "solar_utility", 30.0), (10, next_day, "solar_utility", 50.0), (11, day, "solar_utility", 60.0), (10, day, "coal_black", 20.0)],
+        "local_hour int, interval_date date, fueltech_id string, energy_mwh double")
+    got = {(r.local_hour, r.fuel_group): tuple(r)[2:] for r in analytics.average_day(fact).collect()}
+    assert got == {(10, "Solar"): (40.0, 60.0, 11), (11, "Solar"): (60.0, 60.0, 11), (10, "Coal"): (20.0, 60.0, 11), (11, "Coal"): (0.0, 60.0, 11)}
+
+
+def test_series_of_one_facility(spark):
+    fact = spark.createDataFrame([("A", START, 10.0, None), ("A", START + timedelta(hours=1), 20.0, 0.5), ("B", START, 99.0, 9.0)],
+                                 "facility_code string, interval_local timestamp, power_mw double, emissions_tco2e double")
+    fact = fact.withColumn("interval_ts", F.col("interval_local")).withColumn("facility_name", F.lit("Site"))
+    got = analytics.facility_series(fact, "A").orderBy("interval_local").collect()
+    assert [(r.power_mw, r.emissions_tco2e, r.avg_power_mw, r.total_emissions_tco2e) for r in got] == [(10.0, None, 15.0, 0.5), (20.0, 0.5, 15.0, 0.5)]
+
+
+def test_profile_histogram_and_typical_day(spark):
+    contract = spark.createDataFrame([
+        ("A", START, "SA1", "wind", -5.0, None), ("A", START + timedelta(days=1), "SA1", "wind", 10.0, None), ("B", START, None, "distillate", 60.0, None)],
+        "facility_code string, interval_ts timestamp, network_region string, fueltech_id string, power_mw double, emissions_tco2e double")
+    geocoded = spark.createDataFrame([("A", "api"), ("B", "region_centroid"), ("C", "api")], "facility_code string, geocode_source string")
+    assert _rows(profile.dataset_profile(contract, geocoded)) == [(3, START, START + timedelta(days=1), 2, 1, 2, 1, 1)]
+    bins = profile.metric_histogram(contract).collect()
+    assert len(bins) == 60 and {(r.bin, r.lower, r.upper, r["count"]) for r in bins if r["count"]} == {(0, 0, 1, 1), (10, 10, 11, 1), (59, 59, 60, 1)}
+    typical = {(r.hour, r.fuel_group): r.mean_power_mw for r in profile.diurnal_mean_power(contract).collect()}
+    assert typical == {(10, "Wind"): 2.5, (10, "Other"): 60.0}  # midnight UTC is ten o'clock in Sydney

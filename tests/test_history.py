@@ -8,6 +8,7 @@ from datetime import date, datetime, timezone
 import pytest
 
 from compare import diff, spark_rows
+from landed import land
 from gridflux.operators import marts, quality
 from gridflux.plans.build import Grid
 from gridflux.plans.history import History, incremental_history
@@ -25,22 +26,9 @@ def test_equals_one_build_over_both_windows(spark, data_root, name):
     assert got and diff(got, wanted, rel=1e-12) == []
 
 
-def _land(spark, folder, readings):
-    """A made-up wind farm and gas plant, and readings (window file, unit, time, megawatts)."""
-    units = lambda code, fuel: [(code, fuel, "operating", 50.0, "GENERATOR", None)]
-    spark.createDataFrame(
-        [(1, "WINDY", "Windy", "SA1", units("W1", "wind")), (2, "FLAME", "Flame", "VIC1", units("F1", "gas_ocgt"))],
-        "record_pos long, code string, name string, network_region string, units array<struct<code string, fueltech_id string, "
-        "status_id string, capacity_registered double, dispatch_type string, emissions_factor_co2 double>>",
-    ).write.parquet(f"{folder}/plant_catalogue.parquet")
-    spark.createDataFrame([(f"batch_000__{w}.json", "power", f"power_{u}", [t, v]) for w, u, t, v in readings],
-                          "batch_file string, block_metric string, result_name string, point array<string>",
-                          ).write.parquet(f"{folder}/unit_readings.parquet")
-
-
 def test_a_later_window_rewrites_only_the_dates_it_touches(spark, tmp_path, monkeypatch):
     older, newer = "20260505_20260512", "20260512_20260519"
-    _land(spark, tmp_path, [
+    land(spark, tmp_path, [
         (older, "W1", "2026-05-06T00:00:00Z", "12"), (older, "W1", "2026-05-11T00:00:00Z", "0.1"), (older, "F1", "2026-05-04T00:00:00Z", "9"),
         (newer, "W1", "2026-05-11T00:00:00Z", "0.2"), (newer, "F1", "2026-05-11T00:05:00Z", "24"), (newer, "F1", "2026-05-12T00:00:00Z", "36")])
     history = History(spark, str(tmp_path / "history"), START, END)
@@ -65,7 +53,7 @@ def test_a_later_window_rewrites_only_the_dates_it_touches(spark, tmp_path, monk
 
 
 def test_a_failed_gate_leaves_the_history_as_it_was(spark, tmp_path, monkeypatch):
-    _land(spark, tmp_path, [("20260505_20260512", "W1", "2026-05-06T00:00:00Z", "12")])
+    land(spark, tmp_path, [("20260505_20260512", "W1", "2026-05-06T00:00:00Z", "12")])
     history = History(spark, str(tmp_path / "history"), START, END)
     failed = quality.quality_gate(spark.createDataFrame([], "x int"))
     monkeypatch.setattr(quality, "quality_gate", lambda *_: failed)

@@ -1,13 +1,12 @@
-"""Live views and model checks on small tables with results worked out by hand."""
+"""Live views on small tables with results worked out by hand."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
-from gridflux.operators import live, quality
+from gridflux.operators import live
 
 NOON = datetime(2026, 5, 14, 12)
 STEP = timedelta(minutes=5)
@@ -58,15 +57,3 @@ def test_trends(spark):
                    (NOON + 2 * STEP, "Wind"): 0.0, (NOON + 2 * STEP, "Coal"): 0.0}
     assert sorted(_rows(live.live_intensity_trend(history))) == [(NOON, 24.0, 0.0, 2.0, 0.0), (NOON + STEP, 12.0, 6.0, 1.0, 6.0)]
     assert _rows(live.live_intensity_trend(history, regions=["SA1"])) == [(NOON, 24.0, 0.0, 2.0, 0.0)]
-
-
-def test_model_checks_count_failures(spark):
-    df = spark.createDataFrame([(1, "a", 0), (1, None, 24), (2, "b", None), (None, "c", -1)], "id int, name string, hour int")
-    parent = spark.createDataFrame([(1,)], "key int")
-    report = quality.union_checks([
-        quality.check_unique(df, "t", "id"), quality.check_unique(df, "t", "name"), quality.check_not_null(df, "t", "name"),
-        quality.check_accepted_values(df, "t", "name", ("a", "b")), quality.check_relationship(df, "t", "id", parent, "key"),
-        quality.check_rows(df, "t", "hour", "range", ~F.col("hour").between(0, 23))])
-    assert {(r.column_name, r.check_name): (r.failures, r.passed) for r in report.collect()} == {
-        ("id", "unique"): (1, False), ("name", "unique"): (0, True), ("name", "not_null"): (1, False),
-        ("name", "accepted_values"): (1, False), ("id", "relationships"): (1, False), ("hour", "range"): (2, False)}
