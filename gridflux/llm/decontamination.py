@@ -25,11 +25,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, id_column: str = "doc_id",
     without an id and items shorter than a shingle yield no rows; repeated rows
     yield theirs once.
 
-    Only a window that shares a shingle with some item can pass, so those alone
+    Only a window that shares a shingle with an item can hold it, so those alone
     get a SimHash fingerprint, at every place where a shared shingle would align
     with its item. Fingerprints are cut into one block more than RADIUS: two
-    within that radius agree in some block, which is the join key. Full shingle
-    counts then decide.
+    within that radius agree in some block. A window meets the items it shares a
+    shingle with, by item and block. Full shingle counts then decide.
     """
     scratch = Scratch(docs.sparkSession, "leaks")
     docs = docs.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(
@@ -37,19 +37,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, id_column: str = "doc_id",
     shingled = lambda text: _shingles(text, shingle_words)
     items = items.select(F.col(item_column).alias("item"), shingled(F.col(item_text_column)).alias("item_grams"))
     items = scratch.save(items.where(F.size("item_grams") > 0).withColumn("item_print", _simhash(F.col("item_grams"))), "items")
-    aligned = items.select(F.size("item_grams").alias("size"), F.posexplode("item_grams").alias("place", "gram")).distinct()
+    aligned = items.select("item", F.size("item_grams").alias("size"), F.posexplode("item_grams").alias("place", "gram"))
     grams = docs.select("doc", F.posexplode(shingled(F.col("text"))).alias("at", "gram"))
-    starts = grams.join(aligned, "gram").select("doc", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "size").distinct()
-    starts = scratch.save(starts.groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("starts")), "starts")
+    starts = grams.join(aligned, "gram").select("doc", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "size", "item").distinct()
+    starts = starts.groupBy("doc", "start", "size").agg(F.collect_list("item").alias("items"))
+    starts = scratch.save(starts.groupBy("doc").agg(F.collect_list(F.struct("start", "size", "items")).alias("starts")), "starts")
     last = lambda grams, s: F.greatest(F.least(s.start, F.size(grams) - s.size), F.lit(0))  # a later start would cut the window short
     cut = lambda grams: F.transform("starts", lambda s: F.struct(
-        last(grams, s).alias("start"), s.size.alias("size"), F.slice(grams, last(grams, s) + 1, s.size).alias("grams")))
+        last(grams, s).alias("start"), s.size.alias("size"), s["items"].alias("items"), F.slice(grams, last(grams, s) + 1, s.size).alias("grams")))
     windows = docs.join(starts, "doc").select("doc", F.explode(_with(shingled(F.col("text")), cut)).alias("w")).select("doc", "w.*")
     windows = windows.where(100 * F.size("grams") >= percent * F.col("size"))  # else too short to hold the item
-    windows = scratch.save(windows.distinct().withColumn("print", _simhash(F.col("grams"))), "windows")
+    windows = windows.groupBy("doc", "start", "size", "grams").agg(F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    windows = scratch.save(windows.withColumn("print", _simhash(F.col("grams"))), "windows")
     blocks = lambda df, name: df.select("*", F.posexplode(F.array(*_blocks(F.col(name)))).alias("block", "bits"))
-    pairs = blocks(windows.select("doc", "start", "size", "print"), "print").join(
-        blocks(items.select("item", F.size("item_grams").alias("size"), "item_print"), "item_print"), ["size", "block", "bits"])
+    pairs = blocks(windows.select("doc", "start", "size", "print", F.explode("items").alias("item")), "print").join(
+        blocks(items.select("item", "item_print"), "item_print"), ["item", "block", "bits"])
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
     pairs = pairs.where(distance <= RADIUS).select("doc", "start", "size", "item", distance.alias("distance")).distinct()
     both = pairs.join(windows.select("doc", "start", "size", "grams"), ["doc", "start", "size"]).join(items, "item")

@@ -23,8 +23,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, id_column: str = "page_id"
 
     Each distinct (host, path) is expanded into the expressions that a rule could
     have: every suffix of its host after a dot, with every prefix of its path as
-    long as some rule's. A four-byte hash finds the candidates, and the full
-    digest decides, so the join key stays short.
+    long as some rule's. Their four-byte hashes are joined to those of the rules.
+    Each hash comes with the list of its rules, and the full digest then decides.
     """
     host = F.translate(F.regexp_extract(url_column, r"(?s)^.*?://([^/?#]*)", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     path = F.regexp_extract(url_column, r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
@@ -33,8 +33,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, id_column: str = "page_id"
     rules = rules.select(F.col("verdict"), _digest("host", "path").alias("digest"), F.concat("host", "path").alias("rule"),
                          F.length("host").alias("host_length"), F.length("path").alias("path_length"))
     lengths = sorted(r[0] for r in rules.select("path_length").distinct().collect())  # at most the longest path's characters
-    if rules.count() <= BROADCAST_RULES:
-        rules = F.broadcast(rules)
+    few = rules.count() <= BROADCAST_RULES
+    rules = rules.groupBy(F.substring("digest", 1, 4).alias("short")).agg(F.collect_list(F.struct(*rules.columns)).alias("alike"))
+    rules = F.broadcast(rules) if few else rules
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     possible = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path"))
@@ -43,8 +44,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, id_column: str = "page_id"
              .select("host", "path", F.explode(suffixes).alias("suffix"), prefixes.alias("prefixes"))
              .select("host", "path", "suffix", F.explode("prefixes").alias("prefix"))
              .select("host", "path", _digest("suffix", "prefix").alias("tried")))
-    short = lambda digest: F.substring(digest, 1, 4)
-    fits = tried.join(rules, (short(F.col("tried")) == short(F.col("digest"))) & (F.col("tried") == F.col("digest")))
+    found = tried.withColumn("short", F.substring("tried", 1, 4)).join(rules, "short")
+    fits = found.select("host", "path", F.inline(F.filter("alike", lambda rule: rule["digest"] == F.col("tried"))))
     best = fits.groupBy("host", "path").agg(F.max(F.struct(
         F.length("rule").alias("length"), "host_length", (F.col("verdict") == "block").alias("blocks"), "rule", "verdict")).alias("best"))
     return urls.join(best, ["host", "path"], "left").select(

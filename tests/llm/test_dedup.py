@@ -23,6 +23,17 @@ def test_exact_duplicates_keep_the_largest_id(docs, rows):
         (3, 3, 2, True, sha("A")), (2, 4, 2, False, sha("")), (4, 4, 2, True, sha("")), (None, None, 1, True, sha("b"))], key=repr)
 
 
+def test_frequent_and_rare_texts_alike_match_a_plain_loop(docs):
+    """More different texts than a frequency summary holds, so most take the ordinary way."""
+    rng = random.Random(9)
+    table = [(i, rng.choice(["hot", "warm" * 9000, None, f"text {rng.randrange(2500)}", f"text {rng.randrange(2500)}"])) for i in rng.sample(range(10**6), 6000)]
+    groups = {}
+    for i, text in table:
+        groups.setdefault(text or "", []).append(i)
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_duplicates(docs(*table).repartition(5)).collect()}
+    assert found == {i: (max(groups[t or ""]), len(groups[t or ""]), i == max(groups[t or ""])) for i, t in table}
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeats])
 def test_empty_tables(docs, operator):
     assert operator(docs()).count() == 0

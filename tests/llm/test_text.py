@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -192,6 +193,31 @@ def test_leaks(spark, docs, rows):
     assert find_leaks(docs(), items).count() == find_leaks(df, items.where("false")).count() == 0
 
 
+def test_leaks_match_all_windows_compared(spark, docs):
+    """Made-up documents and items that share many shingles, one of them twice."""
+    rng = random.Random(10)
+    stock = [[f"w{rng.randrange(40)}" for _ in range(40)] for _ in range(3)]
+    items = [(k, rng.choice(stock)[a:a + rng.randrange(8, 30)]) for k, a in enumerate(rng.choices(range(12), k=12))] + [(20, stock[0][:20]), (21, stock[0][:20])]
+    texts = []
+    for i in range(40):
+        text = [f"v{rng.randrange(99)}" for _ in range(rng.randrange(6))] + rng.choice(stock)[rng.randrange(5):rng.randrange(20, 40)]
+        texts.append((i, [w if rng.random() < 0.97 else "x" for w in text]))
+    shingles = lambda words: Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4))
+    wanted = set()
+    for i, words in texts:
+        for item, held in items:
+            width = min(len(held), len(words))
+            for k in range(len(words) - width + 1):
+                a, b = shingles(words[k:k + width]), shingles(held)
+                if (a & b).total() and 100 * (a & b).total() >= 80 * (a | b).total():
+                    wanted.add((i, item, k))
+    table = spark.createDataFrame([(k, " ".join(held)) for k, held in items], "item_id bigint, text string")
+    found = find_leaks(docs(*[(i, " ".join(words)) for i, words in texts]), table).collect()
+    places = {(r.doc_id, r.item_id, r.first_word) for r in found}
+    assert len(found) == len(places) and places <= wanted  # of windows that overlap, only aligned ones are reported
+    assert {p[:2] for p in places} == {p[:2] for p in wanted} and len(places) > 20
+
+
 def test_leaks_at_the_end_of_a_text(spark, docs, rows):
     words = [f"w{k}" for k in range(30)]
     items = spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string")
