@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import os
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -231,6 +232,25 @@ def warehouse_load(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT,
     return load_warehouse(g, contract, out or _out(spark, "warehouse"))
 
 
+def warehouse_dictionary(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT, out: str | None = None) -> DataFrame:
+    """Load the warehouse, then describe every column of its tables: place, type and how many values it holds."""
+    out = out or _out(spark, "warehouse")
+    warehouse_load(spark, folder, cfg, out)
+    return describe_tables(read_warehouse(spark, out))
+
+
+def describe_tables(loaded: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of the named tables; each table is read once, for all its columns."""
+    described = []
+    for name, table in loaded.items():
+        filled = table.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in table.columns])
+        columns = [F.struct(F.lit(name).alias("table_name"), F.lit(i).alias("position"), F.lit(c).alias("column_name"),
+                            F.lit(kind).alias("data_type"), F.col(f"`{c}`").alias("n_filled"))
+                   for i, (c, kind) in enumerate(table.dtypes, 1)]
+        described.append(filled.select(F.inline(F.array(*columns))))
+    return reduce(DataFrame.unionByName, described)
+
+
 def _warehouse_and_marts(spark: SparkSession, folder: str, cfg: GridConfig) -> tuple[Grid, str, str, DataFrame, DataFrame]:
     g = Grid(spark, folder, cfg)
     root = _out(spark, "models")
