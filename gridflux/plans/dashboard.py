@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridflux.config import DEFAULT, GridConfig
 from gridflux.operators import analytics as A
-from gridflux.operators import marts
+from gridflux.operators import census, marts
 from gridflux.plans.build import Grid
 from gridflux.sources import tables
 
@@ -104,3 +104,9 @@ def facility_series(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT,
 
 def census_stations(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT, states=(), fuels=()) -> DataFrame:
     return A.census_stations(tables.read_census(spark, folder), states, fuels)
+
+
+def census_links(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
+    """The market's facilities beside their stations of the annual census: a week's energy next to a year's."""
+    g = Grid(spark, folder, cfg)
+    return census.census_links(_stats(g), tables.read_census(spark, folder), g.cfg)
