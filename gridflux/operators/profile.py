@@ -99,25 +99,24 @@ def facility_counts(contract: DataFrame, top_fuels: int = 15) -> DataFrame:
 
 def metric_histogram(contract: DataFrame, bins: int = 60) -> DataFrame:
     """Equal-width histograms of clipped power and emissions, empty bins included."""
-    vals = _metric_values(contract).select("metric", X.clip0("value").alias("v"))
-    rng = vals.groupBy("metric").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    values = _metric_values(contract).groupBy("metric", X.clip0("value").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    # The range reads the same columns as the bins do, so that Spark reuses the counted values and reads the contract once.
+    ranges = values.groupBy("metric").agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("total")).where("total > 0")
     flat = F.col("lo") == F.col("hi")
-    edges = rng.select(
+    edges = ranges.select(
         "metric",
         F.when(flat, F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
         (F.when(flat, F.lit(1.0)).otherwise(F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("w"),
     )
     # Two rows (one per metric): broadcast to every value.
-    binned = vals.join(F.broadcast(edges), "metric").select(
-        "metric", F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")), F.lit(bins - 1)).cast("int").alias("bin")
-    )
-    counts = binned.groupBy("metric", "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = edges.select("metric", "lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    return grid.join(counts, ["metric", "bin"], "left").select(
+    bin_ = F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")), F.lit(bins - 1)).cast("int")
+    counts = values.join(F.broadcast(edges), "metric").groupBy("metric", "lo", "w", bin_.alias("bin")).agg(F.sum("n").alias("n"))
+    filled = counts.groupBy("metric", "lo", "w").agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("counts"))
+    return filled.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")).select(
         "metric", "bin",
         (F.col("lo") + F.col("bin") * F.col("w")).alias("lower"),
         (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("upper"),
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        F.coalesce(F.try_element_at("counts", F.col("bin")), F.lit(0)).cast("long").alias("count"),
     )
 
 

@@ -80,6 +80,13 @@ def test_readings_are_scanned_once(spark, data_root, query):
     assert "batch_file" in schemas.UNIT_READINGS.simpleString()
 
 
+def test_histogram_reads_the_readings_once(spark, data_root):
+    bins = profiles.metric_histogram(spark, os.path.join(data_root, "sf0.001"))
+    assert len(bins.collect()) == 120
+    ran = bins._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "batch_file" in line for line in ran.splitlines()) == 1
+
+
 def _rows(df, *columns):
     return [tuple(r) for r in (df.select(*columns) if columns else df).collect()]
 
