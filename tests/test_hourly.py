@@ -57,6 +57,19 @@ def test_hours_of_the_feed_are_those_of_a_plain_loop(spark, data_root, name):
     assert len(want) > 10 and diff(_rows(hourly.keep_hourly(spark, folder)), want, rel=1e-9) == []
 
 
+def test_a_feed_in_pieces_and_a_restart_give_the_same_hours(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    whole = _rows(hourly.keep_hourly(spark, folder))
+    os.symlink(tables.table_path(folder, "plant_catalogue"), tables.table_path(tmp_path, "plant_catalogue"))
+    feed, root = tables.read_feed(spark, folder), str(tmp_path / "state")
+    for turn in (2, 0, 1):  # out of order, so that most records come late; the job starts anew each time
+        part = feed.where(F.pmod(F.xxhash64("arrival_seq"), F.lit(3)) == turn)
+        part.coalesce(1).write.mode("append").parquet(tables.table_path(tmp_path, "feed_messages"))
+        job = hourly.keep_hourly(spark, str(tmp_path), max_files=1, root=root)
+    assert diff(_rows(job), whole, rel=1e-9) == []
+    assert diff(_rows(hourly.keep_hourly(spark, str(tmp_path), root=root)), whole, rel=1e-9) == []  # nothing new
+
+
 def _messages(spark, records):
     """Made-up messages of the feed."""
     text = lambda r: json.dumps({"facility_code": r[1], "event_time": f"{r[2].isoformat()}Z", "power_mw": r[3], "emissions_tco2e": r[4]})
