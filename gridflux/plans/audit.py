@@ -30,7 +30,7 @@ def emissions_audit(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT)
 
 def feed_reconciliation(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
     """Whether the live feed reproduces the batch contract, facility by facility."""
-    g = Grid(spark, folder, cfg)
+    g = Grid(spark, folder, cfg).staged()
     return audit.feed_reconciliation(FD.decode(tables.read_feed(spark, folder)), g.contract, g.cfg)
 
 
