@@ -11,13 +11,13 @@ from gridflux.config import DEFAULT, GridConfig
 from gridflux.operators import audit, value
 from gridflux.operators import feed as FD
 from gridflux.plans.build import Grid
-from gridflux.sources import schemas, tables
+from gridflux.sources import tables
 
 
 def reading_ledger(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT) -> DataFrame:
     """What became of every delivered point, per landed file."""
     g = Grid(spark, folder, cfg)
-    landed = tables.read_table(spark, folder, "unit_readings", schemas.UNIT_READINGS)
+    landed = tables.read_readings(spark, folder)
     named = reduce(or_, [tables.names_window(*window) for window in g.windows])
     return audit.reading_ledger(landed, named, g.units, g.start, g.end, g.cfg)
 

@@ -92,3 +92,15 @@ def test_scan_tasks_are_bounded_and_a_smaller_bound_stays(spark):
             assert session.split_bytes(session.prepare(spark)) == kept
     finally:
         spark.conf.set(key, before)
+
+
+def test_shuffle_tasks_are_bounded_and_a_higher_number_stays(spark):
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(key, None)
+    try:
+        for given, n_bytes, kept in (("4", 100 * session.MAX_SPLIT_BYTES, "100"), ("400", 100 * session.MAX_SPLIT_BYTES, "400"), ("4", 1, "4")):
+            spark.conf.set(key, given)
+            session.spread_shuffles(spark, n_bytes)
+            assert spark.conf.get(key) == kept
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
