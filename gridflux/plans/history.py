@@ -62,15 +62,16 @@ class History:
             return False
         g = Grid(self.spark, folder, self.cfg, self.start, self.end)
         points = ingest.raw_observations(tables.read_series(self.spark, folder, [window]), g.units, g.cfg)
-        arrived = f"{session.run_folder(self.spark, 'history')}/arrived"
-        ingest.exact_totals(ingest.facility_readings(points, self.start, self.end, g.cfg)).write.parquet(arrived)
-        new = self.spark.read.schema(INTERVALS).parquet(arrived)
+        staging = session.run_folder(self.spark, "history")
+        ingest.exact_totals(ingest.facility_readings(points, self.start, self.end, g.cfg)).write.parquet(f"{staging}/arrived")
+        new = self.spark.read.schema(INTERVALS).parquet(f"{staging}/arrived")
         day = F.to_date("interval_ts")
         dates = {row[0] for row in new.select(day).distinct().collect()}  # at most the days of the range
 
         run = f"{window[0]:%Y%m%d}-{uuid.uuid4().hex[:12]}"
         if dates:
-            totals = ingest.add_totals(new.unionByName(self._read("intervals", INTERVALS, dates)))
+            ingest.add_totals(new.unionByName(self._read("intervals", INTERVALS, dates))).write.parquet(f"{staging}/totals")
+            totals = self.spark.read.schema(INTERVALS).parquet(f"{staging}/totals")  # for the gate and the history
             quality.assert_gate(quality.quality_gate(ingest.contract_rows(totals, g.units, g.cfg), self.start, self.end, g.cfg))
             self._write(totals.withColumn("date", day), "intervals", run)
             written = self.spark.read.schema(f"{INTERVALS}, date date").parquet(f"{self.root}/intervals/{run}").drop("date")

@@ -6,6 +6,7 @@ from landed import land
 
 from gridflux import session
 from gridflux.operators import feed as FD
+from gridflux.operators import quality
 from gridflux.operators import timejoin as TJ
 from gridflux.plans import audit, batch, build, dashboard
 from gridflux.sources import schemas, tables
@@ -104,3 +105,11 @@ def test_shuffle_tasks_are_bounded_and_a_higher_number_stays(spark):
             assert spark.conf.get(key) == kept
     finally:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def test_gate_keeps_no_sets_per_row(spark):
+    """Sets per interval and facility would be sorted and shuffled with every row."""
+    rows = spark.createDataFrame([], schemas.CONTRACT)
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(quality.quality_gate(rows)._jdf.queryExecution(), "simple")
+    by_key = [line for line in plan.splitlines() if "Aggregate(keys=[interval_ts" in line]
+    assert by_key and not any("collect_set" in line for line in by_key)
