@@ -30,7 +30,7 @@ def reading_ledger(readings: DataFrame, named: F.Column, units: DataFrame, start
     points = points.join(bounded(known, cfg), "unit_code", "left")
     # Parsed behind a one-element generator, so that each text is read once.
     typed = F.struct("batch_file", "named", "usable", "unit_code", "facility_code", X.parse_instant("time_text").alias("ts"),
-                     X.parse_number("value_text").alias("value"), ingest.metric_column("metric_text", cfg).alias("metric"))
+                     X.read_number("value_text").alias("value"), ingest.metric_column("metric_text", cfg).alias("metric"))
     ts = F.col("ts")
     outcome = (
         F.when(~F.coalesce(F.col("named"), F.lit(False)), "other_window")
@@ -39,7 +39,7 @@ def reading_ledger(readings: DataFrame, named: F.Column, units: DataFrame, start
         .when(F.col("facility_code").isNull(), "unknown_unit")
         .when(ts.isNull(), "bad_time")
         .when((ts < F.lit(start)) | (ts >= F.lit(end)), "outside_window")
-        .when(F.col("value").isNull(), "bad_value")
+        .when(~X.finite("value"), "bad_value")
         .when(F.col("metric").isNull(), "other_metric")
     )
     judged = points.select(F.inline(F.array(typed))).select("batch_file", outcome.alias("outcome"), "unit_code", "metric", "ts")

@@ -15,8 +15,9 @@ from gridflux.plans.build import Grid
 from gridflux.sources import tables
 
 LEDGER = "fold bigint, window_start date, window_end date, run string, dates array<date>"
-INTERVALS = ("interval_ts timestamp, facility_code string, power_mw_exact decimal(38,18), power_mw_rest double, "
-             "emissions_tco2e_exact decimal(38,18), emissions_tco2e_rest double")
+INTERVALS = ("interval_ts timestamp, facility_code string, "
+             "power_mw_millionths bigint, power_mw_exact decimal(38,18), power_mw_rest double, "
+             "emissions_tco2e_millionths bigint, emissions_tco2e_exact decimal(38,18), emissions_tco2e_rest double")
 MIX = ("interval_date date, fuel_category string, fueltech_id string, is_renewable boolean, n_observations bigint, "
        "n_facilities bigint, energy_mwh double, emissions_tco2e double, intensity_tco2e_mwh double")
 

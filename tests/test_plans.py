@@ -5,8 +5,9 @@ from __future__ import annotations
 from landed import land
 
 from gridflux import session
+from gridflux.config import DEFAULT
 from gridflux.operators import feed as FD
-from gridflux.operators import quality
+from gridflux.operators import ingest, quality
 from gridflux.operators import timejoin as TJ
 from gridflux.plans import audit, batch, build, dashboard
 from gridflux.sources import schemas, tables
@@ -113,3 +114,18 @@ def test_gate_keeps_no_sets_per_row(spark):
     plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(quality.quality_gate(rows)._jdf.queryExecution(), "simple")
     by_key = [line for line in plan.splitlines() if "Aggregate(keys=[interval_ts" in line]
     assert by_key and not any("collect_set" in line for line in by_key)
+
+
+def test_numbers_are_read_once_and_totals_stay_exact(spark):
+    """Made-up values of few and many decimal places, and some beyond any decimal."""
+    texts = ["0.1", "0.2", "-0.000001", "0.1234567890123", "123456789.5", "1e999", "NaN", "1e300"]
+    wanted = {"short": 0.299999, "long": 0.1234567890123 + 0.25, "large": 123456789.6, "huge": 1e300}
+    given = {"short": texts[:3], "long": [texts[3], "0.25"], "large": [texts[4], "0.1", texts[5], texts[6]], "huge": [texts[7], "0.1"]}
+    long = spark.createDataFrame([("2026-05-12T00:00:00Z", place, "power", text) for place, all_of in given.items() for text in all_of],
+                                 "interval_text string, facility_code string, metric string, value_text string")
+    readings = ingest.facility_readings(long, DEFAULT.window_start, DEFAULT.window_end)
+    assert readings._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(value_text") == 1
+    totals = ingest.exact_totals(readings)
+    for summed in (totals, ingest.add_totals(totals)):
+        got = {r["facility_code"]: (r["power_mw"], r["emissions_tco2e"]) for r in ingest.facility_intervals(summed).collect()}
+        assert got == {place: (value, None) for place, value in wanted.items()}
