@@ -9,7 +9,7 @@ from gridflux.config import DEFAULT
 from gridflux.operators import feed as FD
 from gridflux.operators import ingest, quality
 from gridflux.operators import timejoin as TJ
-from gridflux.plans import audit, batch, build, dashboard
+from gridflux.plans import audit, batch, build, dashboard, jobs
 from gridflux.sources import schemas, tables
 
 
@@ -129,3 +129,11 @@ def test_numbers_are_read_once_and_totals_stay_exact(spark):
     for summed in (totals, ingest.add_totals(totals)):
         got = {r["facility_code"]: (r["power_mw"], r["emissions_tco2e"]) for r in ingest.facility_intervals(summed).collect()}
         assert got == {place: (value, None) for place, value in wanted.items()}
+
+
+def test_exports_are_compressed(spark, tmp_path):
+    """Made-up readings of two facilities."""
+    folder = _two_facilities(spark, tmp_path)
+    rows = jobs.consolidated_contract(spark, folder, out=str(tmp_path / "contract.csv"))
+    assert list((tmp_path / "contract.csv").glob("*.csv.gz")) and not list((tmp_path / "contract.csv").glob("*.csv"))
+    assert sorted(jobs.read_csv(spark, str(tmp_path / "contract.csv"), schemas.CONTRACT).collect()) == sorted(rows.collect())
