@@ -284,6 +284,7 @@ def consume_folder(spark: SparkSession, folder: str, cfg: GridConfig = DEFAULT,
         base = os.path.join(root, "base_fact")
         # The base fact is landed once per job; a restart continues from the same one.
         if not _exists(spark, base):
+            g.staged()  # numbering reads the contract twice
             _write(warehouse.observation_table(g.contract, g.facilities, cfg=g.cfg, max_intervals=g.max_intervals), base)
         job = ConsumerJob(spark, root, g.facilities, spark.read.schema(schemas.FACILITY_POWER_EMISSIONS).parquet(base), n, g.cfg)
     stream = tables.stream_table(spark, folder, "feed_messages", schemas.FEED_MESSAGES, max_files)

@@ -7,10 +7,11 @@ from landed import land
 from gridflux import session
 from gridflux.config import DEFAULT
 from gridflux.operators import feed as FD
-from gridflux.operators import ingest, quality
+from gridflux.operators import ingest, quality, warehouse
 from gridflux.operators import timejoin as TJ
 from gridflux.plans import audit, batch, build, dashboard, jobs
 from gridflux.sources import schemas, tables
+from gridflux.streaming import consumer
 
 
 def _plan(df) -> str:
@@ -131,6 +132,16 @@ def test_numbers_are_read_once_and_totals_stay_exact(spark):
         assert got == {place: (value, None) for place, value in wanted.items()}
 
 
+def test_live_job_adds_readings_up_once(spark, tmp_path, monkeypatch):
+    """Made-up readings of two facilities, and a feed that sent nothing."""
+    folder = _two_facilities(spark, tmp_path)
+    spark.createDataFrame([], schemas.FEED_MESSAGES).write.parquet(f"{folder}/feed_messages.parquet")
+    numbered, given = warehouse.observation_table, []
+    monkeypatch.setattr(warehouse, "observation_table", lambda contract, *a, **b: given.append(contract) or numbered(contract, *a, **b))
+    consumer.consume_folder(spark, folder)
+    assert given and not any(_reads_readings(contract) for contract in given)
+
+
 def test_exports_are_compressed(spark, tmp_path):
     """Made-up readings of two facilities."""
     folder = _two_facilities(spark, tmp_path)
