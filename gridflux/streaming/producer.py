@@ -50,36 +50,37 @@ def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _detect(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit a facility's changed rows; mark rows no newer than the state as stale."""
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("interval_ts", kind="stable")
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    if not pdf["interval_ts"].is_monotonic_increasing:
+        pdf = pdf.sort_values("interval_ts", kind="stable")
     if state.exists:
         last_ts, p0, e0 = state.get
         p0 = np.nan if p0 is None else p0
         e0 = np.nan if e0 is None else e0
     else:
         last_ts, p0, e0 = None, None, None
-    ts = pdf["interval_ts"]
+    ts = pdf["interval_ts"].to_numpy()
     stale = np.zeros(len(pdf), dtype=bool)
     if last_ts is not None:
-        stale = (ts <= pd.Timestamp(last_ts)).to_numpy()
-    stale |= pdf.duplicated("interval_ts").to_numpy()
-    fresh = pdf[~stale]
-    p = fresh["power_mw"].astype("float64").to_numpy()
-    e = fresh["emissions_tco2e"].astype("float64").to_numpy()
+        stale = ts <= np.datetime64(last_ts)
+    stale[1:] |= ts[1:] == ts[:-1]
+    sent = stale.copy()
+    fresh = np.flatnonzero(~stale)
+    p = pdf["power_mw"].to_numpy("float64")[fresh]
+    e = pdf["emissions_tco2e"].to_numpy("float64")[fresh]
     if len(fresh):
         prev_p = np.concatenate([[np.nan if p0 is None else p0], p[:-1]])
         prev_e = np.concatenate([[np.nan if e0 is None else e0], e[:-1]])
         changed = ~(_same(p, prev_p) & _same(e, prev_e))
         if p0 is None:
             changed[0] = True
-        last = fresh.iloc[-1]
-        state.update((last["interval_ts"].to_pydatetime(),
+        state.update((pdf["interval_ts"].iloc[fresh[-1]].to_pydatetime(),
                       None if np.isnan(p[-1]) else float(p[-1]),
                       None if np.isnan(e[-1]) else float(e[-1])))
-        out = fresh[changed].assign(stale=False)
-    else:
-        out = fresh.assign(stale=False)
-    dropped = pdf[stale].assign(stale=True)
-    yield pd.concat([out, dropped], ignore_index=True)[[f.name for f in CHANGE_OUT.fields]]
+        sent[fresh[changed]] = True
+    out = pdf[sent]
+    out.insert(len(out.columns), "stale", stale[sent])
+    yield out[[f.name for f in CHANGE_OUT.fields]]
 
 
 def stream_change_rows(contract_stream: DataFrame) -> DataFrame:
@@ -108,8 +109,8 @@ def publish_in_order(spark: SparkSession, rows: DataFrame, root: str, published_
         landed = spark.read.schema(schemas.CONTRACT).parquet(*whole).agg(F.max("interval_ts")).first()[0]
         rows = rows.where(F.col("interval_ts") > F.lit(landed)) if landed else rows
     staged = session.run_folder(spark, "staged")
-    rows.select(*schemas.CONTRACT_COLUMNS, F.to_date("interval_ts").alias("day")).write.parquet(staged)
-    rows = spark.read.parquet(staged)
+    rows.select(*schemas.CONTRACT_COLUMNS, F.to_date("interval_ts").alias("day")).write.partitionBy("day").parquet(staged)
+    rows = spark.read.schema(T.StructType([*schemas.CONTRACT.fields, T.StructField("day", T.DateType())])).parquet(staged)
     for (day,) in rows.select("day").distinct().orderBy("day").collect():  # as many as the range has days
         rows.where(F.col("day") == F.lit(day)).drop("day").repartition("facility_code").write.parquet(
             os.path.join(source, f"{day}-{uuid.uuid4().hex[:8]}"))
@@ -129,6 +130,13 @@ def run_changes(spark: SparkSession, source: str, root: str, published_at: str |
     detected = stream_change_rows(reader.parquet(source))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # each use would run the change detection again
+        try:
+            publish(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
         changed = batch.where(~F.col("stale")).select(*schemas.CONTRACT_COLUMNS)
         _write(changed, os.path.join(root, "changes", f"batch={batch_id}"))
         stale = batch.where("stale").agg(F.count(F.lit(1)).alias("stale_rows"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from landed import land
 
 from gridflux import session
@@ -11,7 +13,7 @@ from gridflux.operators import ingest, quality, warehouse
 from gridflux.operators import timejoin as TJ
 from gridflux.plans import audit, batch, build, dashboard, jobs
 from gridflux.sources import schemas, tables
-from gridflux.streaming import consumer
+from gridflux.streaming import consumer, producer
 
 
 def _plan(df) -> str:
@@ -148,3 +150,20 @@ def test_exports_are_compressed(spark, tmp_path):
     rows = jobs.consolidated_contract(spark, folder, out=str(tmp_path / "contract.csv"))
     assert list((tmp_path / "contract.csv").glob("*.csv.gz")) and not list((tmp_path / "contract.csv").glob("*.csv"))
     assert sorted(jobs.read_csv(spark, str(tmp_path / "contract.csv"), schemas.CONTRACT).collect()) == sorted(rows.collect())
+
+
+def test_each_streamed_day_is_read_alone_and_compared_once(spark, tmp_path, monkeypatch):
+    """Made-up readings of one wind farm on two days."""
+    window = "20260512_20260519"
+    land(spark, str(tmp_path), [(window, "W1", "2026-05-12T00:00:00Z", "7"), (window, "W1", "2026-05-13T00:00:00Z", "8")])
+    monkeypatch.setattr(session, "run_folder", lambda _, job: str(tmp_path / job))
+    detect, calls = producer._detect, str(tmp_path)
+
+    def counted(key, rows, state):
+        tempfile.mkstemp(suffix=".call", dir=calls)
+        return detect(key, rows, state)
+
+    monkeypatch.setattr(producer, "_detect", counted)
+    assert producer.stream_changes(spark, str(tmp_path)).count() == 2
+    assert sorted(day.name for day in (tmp_path / "staged").glob("day=*")) == ["day=2026-05-12", "day=2026-05-13"]
+    assert len(list(tmp_path.glob("*.call"))) == 2
