@@ -43,14 +43,28 @@ def reading_ledger(readings: DataFrame, named: F.Column, units: DataFrame, start
         .when(F.col("metric").isNull(), "other_metric")
     )
     judged = points.select(F.inline(F.array(typed))).select("batch_file", outcome.alias("outcome"), "unit_code", "metric", "ts")
-    place = F.when(F.col("outcome").isNull(), F.struct("unit_code", "metric", "ts")).alias("place")
-    counts = judged.groupBy("batch_file", "outcome", place).agg(F.count("*").alias("n"))
+    counts = points_by_block(judged, cfg)
     kinds = F.when(F.col("outcome").isNotNull(), F.array(F.struct("outcome", "n"))).otherwise(F.array(
-        F.struct(F.lit("used").alias("outcome"), F.lit(1).cast("bigint").alias("n")),
-        F.struct(F.lit("repeated").alias("outcome"), (F.col("n") - 1).alias("n"))))
+        F.struct(F.lit("used").alias("outcome"), F.col("used").alias("n")),
+        F.struct(F.lit("repeated").alias("outcome"), (F.col("n") - F.col("used")).alias("n"))))
     return counts.select("batch_file", F.inline(kinds)).where("n > 0").groupBy("batch_file", "outcome").agg(F.sum("n").alias("n_points"))
 
 
+def points_by_block(judged: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
+    """Points per file and outcome, accepted ones (without outcome) by series and block of 64 intervals.
+
+    `used` counts different instants by one bit for each interval, so a series takes
+    one row for five hours, not one a point. An instant between intervals has a row of its own.
+    """
+    accepted, step, micros = F.col("outcome").isNull(), cfg.interval_minutes * 60_000_000, F.unix_micros("ts")
+    interval = F.floor(micros / step).cast("long")
+    between = F.when(micros % step != 0, micros).alias("between")
+    place = F.when(accepted, F.struct("unit_code", "metric", F.shiftright(interval, 6).alias("block"), between)).alias("place")
+    bit = F.when(accepted, F.call_function("shiftleft", F.lit(1).cast("long"), interval.bitwiseAND(F.lit(63)).cast("int")))
+    return judged.groupBy("batch_file", "outcome", place).agg(
+        F.count("*").alias("n"), F.bit_count(F.bit_or(bit)).cast("long").alias("used"))
+
+
 def emissions_audit(points: DataFrame, cfg: GridConfig = DEFAULT) -> DataFrame:
     """Reported emissions per facility beside those that its units' output and emission factors suggest.
 

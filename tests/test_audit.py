@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -63,3 +63,15 @@ def test_every_facility_and_every_point_is_accounted_for(spark, sf001):
     known = {r[0] for r in Grid(spark, sf001).contract.select("facility_code").distinct().collect()}
     assert known <= {r.facility_code for r in feed_reconciliation(spark, sf001).collect()}
     assert sum(r.n_points for r in reading_ledger(spark, sf001).collect()) == spark.read.parquet(f"{sf001}/unit_readings.parquet").count()
+
+
+def test_different_instants_of_a_series_are_counted_by_block(spark):
+    """Made-up points: eight hours of one series, two of them sent again, and two instants between intervals, one sent twice."""
+    start = datetime(2026, 5, 12)
+    minutes = [5 * k for k in range(96)] + [0, 475] + [7, 8, 8]
+    judged = spark.createDataFrame([("f", None, "u", "power_mw", start + timedelta(minutes=m)) for m in minutes] + [("f", "bad_time", "u", "power_mw", None)] * 3,
+                                   "batch_file string, outcome string, unit_code string, metric string, ts timestamp")
+    blocks = audit.points_by_block(judged).collect()
+    accepted = [r for r in blocks if r.outcome is None]
+    assert (sum(r.n for r in accepted), sum(r.used for r in accepted)) == (101, 98)
+    assert len(accepted) <= 3 + 2 and [r.n for r in blocks if r.outcome] == [3]
