@@ -99,6 +99,17 @@ def test_scan_tasks_are_bounded_and_a_smaller_bound_stays(spark):
         spark.conf.set(key, before)
 
 
+def test_merged_shuffle_partitions_are_bounded_and_a_smaller_bound_stays(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    try:
+        for given, kept in (("64m", session.MAX_SPLIT_BYTES), ("1m", 1 << 20)):
+            spark.conf.set(key, given)
+            assert session.split_bytes(session.prepare(spark), key) == kept
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_shuffle_tasks_are_bounded_and_a_higher_number_stays(spark):
     key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     before = spark.conf.get(key, None)
